@@ -168,12 +168,14 @@ def total_income_ranking(emp: DataFrame) -> DataFrame:
 
 def department_salary_above_average(joined: DataFrame) -> DataFrame:
     """``empno, ename, dname, sal, dept_avg``: above the truncated mean of the department name."""
-    avgs = department_headcount_average(joined).select("dname", F.col("avg_sal").alias("dept_avg"))
+    avgs = department_headcount_average(joined).select(
+        F.col("dname").alias("_dname"), F.col("avg_sal").alias("dept_avg")
+    )
+    salaried = _salaried(joined)
     return (
-        _salaried(joined)
-        .join(avgs, joined["dname"].eqNullSafe(avgs["dname"]))
+        salaried.join(avgs, salaried["dname"].eqNullSafe(avgs["_dname"]))
         .where(F.col("sal") > F.col("dept_avg"))
-        .select("empno", "ename", joined["dname"], "sal", "dept_avg")
+        .select("empno", "ename", "dname", "sal", "dept_avg")
     )
 
 

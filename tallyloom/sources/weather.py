@@ -85,26 +85,38 @@ def non_empty(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("line") > 0)
 
 
-def parse_weather_lines(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
+def reading_columns(line: Column) -> list[Column]:
+    """The typed reading columns of a record, in table order."""
+    return [
+        F.col("path"),
+        F.col("line_no"),
+        station(line).alias("station"),
+        observed_at(line).alias("observed_at"),
+        F.col("received_at"),
+        year(line).alias("year"),
+        temperature(line).alias("temperature"),
+        quality(line).alias("quality"),
+    ]
+
+
+def parse_weather_lines(lines: DataFrame, *, dedupe: bool = True, missing_flag: bool = False) -> DataFrame:
     """Typed readings, one per ``(path, line_no)`` of a non-empty line.
 
     ``dedupe=False`` keeps re-delivered copies; use it when the consumer is
-    insensitive to them (a minimum or maximum) to avoid a shuffle.
+    insensitive to them (a minimum or maximum) to avoid a shuffle.  With
+    ``missing_flag`` a boolean ``missing_text`` column marks temperature
+    fields reading ``+9999``.
     """
     rows = non_empty(lines)
     if dedupe:
         rows = distinct_lines(rows)
     line = F.col("line")
-    return rows.select(
-        "path",
-        "line_no",
-        station(line).alias("station"),
-        observed_at(line).alias("observed_at"),
-        F.col("received_at"),
-        year(line).alias("year"),
-        temperature(line).alias("temperature"),
-        quality(line).alias("quality"),
-    )
+    columns = reading_columns(line)
+    if missing_flag:
+        columns.append(
+            F.coalesce(temperature_text(line) == F.lit(MISSING_TEMPERATURE_TEXT), F.lit(False)).alias("missing_text")
+        )
+    return rows.select(*columns)
 
 
 def weather_reason(line: Column) -> Column:
