@@ -98,3 +98,18 @@ def weather_readings_table_write(spark: SparkSession, data_dir: str, table_dir:
     write_partitioned_by_year(published, target)
     back = spark.read.parquet(target)
     return back.select("path", "line_no", "station", "observed_at", "year", "temperature", "quality")
+
+
+def reading_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of a flag model on held-out readings (20% by key hash)."""
+    from tallyloom.operators.weather_models import predict_flags, quality_features, train_quality_model
+
+    model, held_out = train_quality_model(quality_features(readings(spark, data_dir)))
+    return predict_flags(model, held_out)
+
+
+def missing_temperature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with missing temperatures filled from the station's neighbours."""
+    from tallyloom.operators.weather_models import impute_temperatures
+
+    return impute_temperatures(readings(spark, data_dir))
