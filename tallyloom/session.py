@@ -2,8 +2,9 @@
 
 Jobs that cut lineage or write their own tables use the folder the cluster
 names in ``spark.checkpoint.dir``: it is shared by all executors, so work
-survives the loss of any one of them.  Nothing here falls back to a
-machine-local folder.
+survives the loss of any one of them.  On a cluster a missing setting is an
+error; only a local-mode session, whose tasks all run in one process, gets a
+fresh folder of its own.
 """
 
 from __future__ import annotations
@@ -28,9 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
+            )
+        # A local-mode session runs every task in this process, so a folder
+        # of this machine is shared by all of them.
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
