@@ -64,8 +64,18 @@ def write_slices(slices: DataFrame, out_dir: str) -> DataFrame:
     the same files, so a retried task leaves no partial output behind.  The
     returned frame is lazy: writing happens when it is evaluated.
     """
-    uri = out_dir if "://" in out_dir else "file://" + out_dir
-    return slices.select("path", "slice").mapInPandas(_slice_writer(uri), "path string, written bigint")
+    return slices.select("path", "slice").mapInPandas(
+        _slice_writer(file_system_uri(out_dir)), "path string, written bigint"
+    )
+
+
+def file_system_uri(path: str) -> str:
+    """A URI that Arrow's file systems accept, for a Hadoop-style path."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if "://" in path:
+        return path
+    return "file://" + posixpath.abspath(path)
 
 
 def write_partitioned_by_year(df: DataFrame, path: str) -> None:
