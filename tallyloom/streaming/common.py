@@ -17,14 +17,15 @@ BATCH_COLUMN = "batch"
 def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of a table as a stream with a fixed schema.
 
-    ``path`` is a folder of Parquet files, or a single Parquet file, which is
-    then watched through its folder with a file-name filter.
+    ``path`` is a folder whose Parquet files, in any sub-folder, arrive over
+    time, or a single Parquet file, which is then watched through its folder
+    with a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_dir(spark, path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
