@@ -23,5 +23,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Collapse re-delivered copies: one row per ``(path, line_no)``."""
-    return lines.dropDuplicates(list(LINE_KEY))
+    """Collapse re-delivered copies: one row per ``(path, line_no)``.
+
+    Copies of a ``(path, line_no)`` are identical rows, so a whole-row
+    ``distinct`` gives the same result as keeping one row per key.  It plans
+    as a hash aggregate with a map-side partial step, where keeping the first
+    row per key would sort every line.
+    """
+    return lines.distinct()
