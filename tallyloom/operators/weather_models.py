@@ -46,7 +46,7 @@ def quality_pipeline(num_features: int = 1 << 14) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=["station_vec", "month_vec", "hour_vec", "temperature_scaled"], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[hasher, onehot, assembler, model])
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import fixed_width
-from tallyloom.sources.tables import distinct_lines
 
 # Quality codes of trustworthy temperature readings.
 ACCEPTED_QUALITY = ("0", "1", "4", "5", "9")
@@ -102,21 +101,23 @@ def reading_columns(line: Column) -> list[Column]:
 def parse_weather_lines(lines: DataFrame, *, dedupe: bool = True, missing_flag: bool = False) -> DataFrame:
     """Typed readings, one per ``(path, line_no)`` of a non-empty line.
 
-    ``dedupe=False`` keeps re-delivered copies; use it when the consumer is
-    insensitive to them (a minimum or maximum) to avoid a shuffle.  With
+    Records are parsed first and de-duplicated afterwards: copies of a line
+    are identical, so their typed rows are too, and the shuffle then moves
+    a few dozen bytes per reading instead of records that may carry
+    thousands of characters of additional data.  ``dedupe=False`` keeps
+    re-delivered copies; use it when the consumer is insensitive to them (a
+    minimum or maximum) to avoid the shuffle altogether.  With
     ``missing_flag`` a boolean ``missing_text`` column marks temperature
     fields reading ``+9999``.
     """
-    rows = non_empty(lines)
-    if dedupe:
-        rows = distinct_lines(rows)
     line = F.col("line")
     columns = reading_columns(line)
     if missing_flag:
         columns.append(
             F.coalesce(temperature_text(line) == F.lit(MISSING_TEMPERATURE_TEXT), F.lit(False)).alias("missing_text")
         )
-    return rows.select(*columns)
+    parsed = non_empty(lines).select(*columns)
+    return parsed.distinct() if dedupe else parsed
 
 
 def weather_reason(line: Column) -> Column:
@@ -129,11 +130,14 @@ def weather_reason(line: Column) -> Column:
 
 
 def weather_quarantine(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
-    """Records that cannot yield a reading: ``path, line_no, line, reason``."""
-    rows = non_empty(lines)
-    if dedupe:
-        rows = distinct_lines(rows)
-    return (
-        rows.select("path", "line_no", "line", weather_reason(F.col("line")).alias("reason"))
+    """Records that cannot yield a reading: ``path, line_no, line, reason``.
+
+    Bad records are selected before copies are collapsed, so only they are
+    shuffled.
+    """
+    bad = (
+        non_empty(lines)
+        .select("path", "line_no", "line", weather_reason(F.col("line")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+    return bad.distinct() if dedupe else bad
