@@ -28,6 +28,22 @@ def non_blank(lines: DataFrame, column: str = "line") -> DataFrame:
     return lines.where(trim_padding(F.col(column)) != F.lit(""))
 
 
+def _trimmed_fields(rows: DataFrame) -> DataFrame:
+    """``path, line_no, line, _n`` and the eight trimmed fields ``_f0`` .. ``_f7``.
+
+    Splitting and trimming once in their own projection lets every later
+    test of a field reuse it instead of re-splitting the line.
+    """
+    parts = _parts(F.col("line"))
+    return rows.select(
+        "path",
+        "line_no",
+        "line",
+        F.size(parts).alias("_n"),
+        *[field(parts, i).alias(f"_f{i}") for i in range(len(STAFF_FIELDS))],
+    )
+
+
 def parse_staff_lines(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Typed employee rows, one per ``(path, line_no)`` of a non-blank line.
 
@@ -38,18 +54,18 @@ def parse_staff_lines(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
     rows = non_blank(lines)
     if dedupe:
         rows = distinct_lines(rows)
-    parts = _parts(F.col("line"))
-    return rows.select(
+    f = [F.col(f"_f{i}") for i in range(len(STAFF_FIELDS))]
+    return _trimmed_fields(rows).select(
         "path",
         "line_no",
-        strict_integer(field(parts, 0)).alias("empno"),
-        field(parts, 1).alias("ename"),
-        field(parts, 2).alias("job"),
-        strict_integer(field(parts, 3)).alias("mgr"),
-        lenient_hire_date(field(parts, 4)).alias("hiredate"),
-        strict_integer(field(parts, 5)).alias("sal"),
-        strict_integer(field(parts, 6)).alias("comm"),
-        strict_integer(field(parts, 7), "int").alias("deptno"),
+        strict_integer(f[0]).alias("empno"),
+        f[1].alias("ename"),
+        f[2].alias("job"),
+        strict_integer(f[3]).alias("mgr"),
+        lenient_hire_date(f[4]).alias("hiredate"),
+        strict_integer(f[5]).alias("sal"),
+        strict_integer(f[6]).alias("comm"),
+        strict_integer(f[7], "int").alias("deptno"),
     )
 
 
@@ -61,21 +77,20 @@ def staff_quarantine(lines: DataFrame) -> DataFrame:
     ``bad_date`` (hire date present but unreadable).
     """
     rows = distinct_lines(non_blank(lines))
-    parts = _parts(F.col("line"))
+    f = [F.col(f"_f{i}") for i in range(len(STAFF_FIELDS))]
 
     def bad_int(i: int, type_name: str = "bigint") -> Column:
-        raw = field(parts, i)
-        return raw.isNotNull() & strict_integer(raw, type_name).isNull()
+        return f[i].isNotNull() & strict_integer(f[i], type_name).isNull()
 
-    raw_date = field(parts, 4)
     reason = (
-        F.when(F.size(parts) != 8, "field_count")
-        .when(strict_integer(field(parts, 0)).isNull(), "bad_empno")
+        F.when(F.col("_n") != 8, "field_count")
+        .when(strict_integer(f[0]).isNull(), "bad_empno")
         .when(bad_int(3) | bad_int(5) | bad_int(6) | bad_int(7, "int"), "bad_number")
-        .when(raw_date.isNotNull() & lenient_hire_date(raw_date).isNull(), "bad_date")
+        .when(f[4].isNotNull() & lenient_hire_date(f[4]).isNull(), "bad_date")
     )
     return (
-        rows.select("path", "line_no", "line", reason.alias("reason"))
+        _trimmed_fields(rows)
+        .select("path", "line_no", "line", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
