@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,12 +48,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tallyloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI for Arrow's file systems, which tasks use to write single files.
+
+    A path without a scheme belongs to Hadoop's default file system, as in
+    every Spark reader and writer.  Arrow knows S3 by ``s3`` only.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    scheme, _, rest = fs.makeQualified(hadoop_path).toString().partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest.removeprefix('//')}"
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import list_dir
+from tallyloom.session import arrow_uri, list_dir
 
 
 def report_line(df: DataFrame) -> Column:
@@ -65,19 +65,10 @@ def write_slices(slices: DataFrame, out_dir: str) -> DataFrame:
     returned frame is lazy: writing happens when it is evaluated.
     """
     return slices.select("path", "slice").mapInPandas(
-        _slice_writer(file_system_uri(out_dir)), "path string, written bigint"
+        _slice_writer(arrow_uri(slices.sparkSession, out_dir)), "path string, written bigint"
     )
 
 
-def file_system_uri(path: str) -> str:
-    """A URI that Arrow's file systems accept, for a Hadoop-style path."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    if "://" in path:
-        return path
-    return "file://" + posixpath.abspath(path)
-
-
 def write_partitioned_by_year(df: DataFrame, path: str) -> None:
     """Write a Parquet table partitioned by ``year``, replacing only the years present."""
     (
