@@ -21,7 +21,7 @@ from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.common import map_rows, text_bytes
+from tallyloom.llm.common import flat_map_rows, text_bytes
 
 CACHED_STRETCHES = 250_000
 
@@ -194,12 +194,12 @@ def encode_and_decode(docs: DataFrame, specification: str) -> DataFrame:
 
         def row(doc_id, text):
             ids = encoder.encode(text)
-            return doc_id, ids, encoder.decode(ids)
+            yield doc_id, ids, encoder.decode(ids)
 
         return row
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(
+    return flat_map_rows(
         docs.select("doc_id", text_bytes().alias("text")),
         make,
         f"doc_id {kind}, token_ids binary, decoded string",

@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyloom.session import fresh_dir
 
@@ -41,27 +43,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataFrame:
+def flat_map_rows(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataFrame:
     """Apply a Python function to each row, sending results on in batches of bounded size.
 
     ``make()`` runs once per task and returns the function; that takes a row's
-    values and returns the values of the new row.
+    values and returns any number of new rows.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    arrow_schema = to_arrow_schema(_parse_datatype_string(schema))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function, rows, held = make(), [], 0
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = function(*(column[i].as_py() for column in batch.columns))
-                rows.append(row)
-                held += sum(len(v) for v in row if isinstance(v, (bytes, str)))
-                if held >= MAX_BATCH_BYTES or len(rows) >= MAX_BATCH_ROWS:
-                    yield as_batch(rows, arrow_schema)
-                    rows, held = [], 0
+            for values in zip(*batch.columns):
+                for row in function(*(value.as_py() for value in values)):
+                    rows.append(row)
+                    held += sum(len(v) for v in row if isinstance(v, (bytes, str)))
+                    if held >= MAX_BATCH_BYTES or len(rows) >= MAX_BATCH_ROWS:
+                        yield as_batch(rows, arrow_schema)
+                        rows, held = [], 0
         if rows:
             yield as_batch(rows, arrow_schema)
 

@@ -8,12 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, exact_dedup, mixing, sharding, token_files
+from tallyloom.llm import bpe, exact_dedup, mixing, nearest, sharding, token_files, warc
 from tallyloom.llm.common import tokenizer_file
 from tallyloom.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+QUERY_STEP = 20
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
 
 
 def deduplicate_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +32,12 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.words_taken(read_table(spark, data_dir, "documents"))
 
 
+def package_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC records into ZIP packages and list the records read back."""
+    packages = warc.write_packages(read_table(spark, data_dir, "pages"))
+    return warc.read_packages(packages, with_payload=False).drop("payload")
+
+
 def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to binary files and list what the files hold."""
     files = token_files.write_token_files(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import simple8b
 from tallyloom.llm.bpe import LibraryEncoder, worker_encoder
-from tallyloom.llm.common import MAX_BATCH_ROWS, as_batch, text_bytes, write_table
+from tallyloom.llm.common import as_batch, flat_map_rows, text_bytes, write_table
 from tallyloom.session import arrow_uri, fresh_dir
 
 IDS_PER_FILE = 64 << 20
@@ -165,30 +165,22 @@ def token_file_documents(files: DataFrame) -> DataFrame:
     its ids as little-endian unsigned 32-bit integers.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make():
         from pyarrow import fs
 
-        for batch in batches:
-            for uri, start in zip(*(column.to_pylist() for column in batch.columns)):
-                filesystem, path = fs.FileSystem.from_uri(uri)
-                rows, crc, count = [], 0, 0
-                with filesystem.open_input_file(path) as source:
-                    for doc_id, ids, last in read_documents(source):
-                        crc = zlib.crc32(ids.astype("<u4").tobytes(), crc)
-                        count += len(ids)
-                        if last:
-                            rows.append((doc_id, start, count, crc))
-                            start, crc, count = start + count, 0, 0
-                        if len(rows) >= MAX_BATCH_ROWS:
-                            yield as_batch(rows, schema)
-                            rows = []
-                if rows:
-                    yield as_batch(rows, schema)
-
-    schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "n_tokens", "ids_crc32")])
+        def documents(uri: str, start: int):
+            filesystem, path = fs.FileSystem.from_uri(uri)
+            crc, count = 0, 0
+            with filesystem.open_input_file(path) as source:
+                for doc_id, ids, last in read_documents(source):
+                    crc = zlib.crc32(ids.astype("<u4").tobytes(), crc)
+                    count += len(ids)
+                    if last:
+                        yield doc_id, start, count, crc
+                        start, crc, count = start + count, 0, 0
+
+        return documents
+
     # A number of partitions of its own: by their few bytes, all files would go to one task.
-    return (
-        files.select("path", "start")
-        .repartitionByRange(max(1, files.count()), "start")
-        .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
-    )
+    each_file = files.select("path", "start").repartitionByRange(max(1, files.count()), "start")
+    return flat_map_rows(each_file, make, "doc_id long, start long, n_tokens long, ids_crc32 long")
