@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,9 @@ from tallyloom.session import fresh_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD_CHAR = r"[^\x20\x09-\x0D]"
 
+# A filter has at most 65,536 words of 64 bits, whatever goes into it.
+FILTER_BITS = 1 << 22
+
 MAX_BATCH_BYTES = 8 << 20
 MAX_BATCH_ROWS = 4096
 
@@ -32,6 +35,29 @@ def write_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def mark_members(df: DataFrame, members: DataFrame, columns: Sequence[str], mark: str) -> DataFrame:
+    """Add the boolean ``mark``: true where ``members`` has a row with the same ``columns``.
+
+    It can be true for other rows too, and is more often the more members
+    there are.  The members travel as a bitmap of fixed size, so the rows of
+    ``df`` stay where they are.
+    """
+    bit = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    word, place = F.expr("_bit div 64"), F.expr("int(_bit % 64)")
+    bitmap = (
+        members.select(bit.alias("_bit"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("_bits"))
+    )
+    return (
+        df.withColumn("_bit", bit)
+        .withColumn("_word", word)
+        .join(F.broadcast(bitmap), "_word", "left")
+        .withColumn(mark, F.coalesce(F.bit_get("_bits", place) == 1, F.lit(False)))
+        .drop("_word", "_bit", "_bits")
+    )
+
+
 def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.common import WHITE_SPACE, write_table
+from tallyloom.llm.common import WHITE_SPACE, mark_members, write_table
 
 PREFIX_CHARS = 64
-# At most 65,536 words of 64 bits.  A full bitmap costs more hashing, not results.
-BITMAP_BITS = 1 << 22
 
 
 def normalised(text: Column) -> Column:
@@ -43,18 +41,9 @@ def exact_duplicates(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     repeated = (
         traits.join(lengths, "length", "left_semi").groupBy("length", "prefix").count().where("count > 1")
     )
-    bitmap = (
-        repeated.select(trait_bit().alias("bit"))
-        .groupBy(word_of("bit").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
-    )
     hashed = F.sha2("text", 256)
     digests = write_table(
-        texts.withColumn("bit", trait_bit())
-        .withColumn("word", word_of("bit"))
-        .join(F.broadcast(bitmap), "word", "left")
-        .withColumn("repeats", F.coalesce(F.expr("bit_get(bits, int(bit % 64)) = 1"), F.lit(False)))
-        .select(
+        mark_members(texts, repeated, ["length", "prefix"], "repeats").select(
             "doc_id",
             "repeats",
             (hashed if hash_all else F.when(F.col("repeats"), hashed)).alias("text_sha256"),
@@ -77,10 +66,3 @@ def exact_duplicates(docs: DataFrame, hash_all: bool = False) -> DataFrame:
         .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
-
-def trait_bit() -> Column:
-    return F.pmod(F.xxhash64("length", "prefix"), F.lit(BITMAP_BITS))
-
-
-def word_of(bit: str) -> Column:
-    return F.expr(f"{bit} div 64")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, exact_dedup, mixing, nearest, sharding, token_files, warc
+from tallyloom.llm import bpe, exact_dedup, mixing, near_dedup, nearest, sharding, token_files, warc
 from tallyloom.llm.common import tokenizer_file
 from tallyloom.sources.tables import read_table
 
@@ -38,6 +38,11 @@ def package_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_packages(packages, with_payload=False).drop("payload")
 
 
+def deduplicate_near(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their shingles, and which one stays."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to binary files and list what the files hold."""
     files = token_files.write_token_files(
