@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, exact_dedup, mixing, near_dedup, nearest, sharding, token_files, warc
+from tallyloom.llm import bpe, exact_dedup, mixing, near_dedup, nearest, repeated_lines, sharding, token_files, toxicity, warc
 from tallyloom.llm.common import tokenizer_file
 from tallyloom.sources.tables import read_table
 
@@ -22,6 +22,18 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from labels of other documents."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.score_documents(documents, labels).select(
+        "doc_id",
+        (toxicity.fold(F.col("doc_id")) == toxicity.HELD_OUT_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "rejected",
+    )
+
+
 def deduplicate_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the documents with equal texts stays, with the hash of every text."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"), hash_all=True)
@@ -62,6 +74,12 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that earlier ones have."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_lines.drop_repeated_runs(documents)
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document; shards hold nearly equal numbers of bytes."""
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"))
