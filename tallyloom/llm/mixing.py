@@ -138,7 +138,9 @@ def mix_sources(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     Each row is a stretch of words of one document in one slot.  No word is
     taken more than twice.  Reruns over the same documents agree.
     """
-    return draw_slots(sources).join(block_pieces(sizes, sources), ["source_no", "block"]).drop("block")
+    # Spark takes the slots for few, as they come from a few sources, and would broadcast them.
+    slots = draw_slots(sources).hint("merge")
+    return slots.join(block_pieces(sizes, sources), ["source_no", "block"]).drop("block")
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
