@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 
 from tallyloom.llm.common import flat_map_rows, text_bytes
 
-CACHED_STRETCHES = 250_000
+CACHED_STRETCHES = 500_000
+LATIN_UNTIL = 0x250
 
 
 class StretchCache(dict):
@@ -40,7 +41,7 @@ class StretchCache(dict):
     def __missing__(self, stretch: bytes) -> bytes:
         ids = self.older.get(stretch)
         if ids is None:
-            ids = self.encode(stretch.decode("utf-8"))
+            ids = self.encode(stretch)
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
@@ -68,11 +69,35 @@ class Encoder:
         # turn ordinary text into one of the added tokens.
         self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.added = [t["content"].lower().encode("utf-8") for t in spec["added_tokens"]]
-        self.cache = StretchCache(lambda text: pack_ids(self.encode_stretch(text)))
+        # Most stretches are Latin letters, perhaps with a mark after them.  Where
+        # the tokenizer keeps letters together, they go straight to the model, each
+        # as the tokenizer writes it.
+        self.letters = {}
+        if self.split("abc,") == ["abc", ","]:
+            written = {c: self.split(c) for c in map(chr, range(LATIN_UNTIL)) if c.isalpha()}
+            self.letters = {c: words[0] for c, words in written.items() if len(words) == 1}
+        self.cache = StretchCache(self.encode_new)
+
+    def split(self, text: str) -> list[str]:
+        """The words that the model sees, for text without added tokens."""
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def encode_new(self, stretch: bytes) -> bytes:
+        text = stretch.decode("utf-8")
+        if self.letters.keys() >= set(text):
+            return pack_ids(self.encode_word("".join(map(self.letters.__getitem__, text))))
+        if text[-1] in ".,!?" and self.letters.keys() >= set(text[:-1]):
+            return (self.cache[stretch[:-1]] if text[:-1] else b"") + pack_ids(self.encode_stretch(text[-1]))
+        return pack_ids(self.encode_stretch(text))
 
     def encode_stretch(self, text: str) -> list[int]:
         raise NotImplementedError
 
+    def encode_word(self, word: str) -> list[int]:
+        raise NotImplementedError
+
     def encode(self, text: bytes) -> bytes:
         """Packed token ids of a whole text given in UTF-8."""
         if self.folds_case:
@@ -88,6 +113,9 @@ class LibraryEncoder(Encoder):
     def encode_stretch(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_word(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
 
 class MergeQueueEncoder(Encoder):
     """Encodes each stretch with the merge queue of this module."""
@@ -108,7 +136,7 @@ class MergeQueueEncoder(Encoder):
         self.strings = {i: s for s, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings.update({i: s for s, i in self.special.items()})
-        self.encode_word = lru_cache(CACHED_STRETCHES)(self.encode_word)
+        self.encode_word = lru_cache(CACHED_STRETCHES // 4)(self.encode_word)
         self.split_special = re.compile(
             "(" + "|".join(re.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")"
         )
@@ -119,9 +147,7 @@ class MergeQueueEncoder(Encoder):
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            if self.tokenizer.normalizer is not None:
-                part = self.tokenizer.normalizer.normalize_str(part)
-            for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part):
+            for word in self.split(part):
                 ids.extend(self.encode_word(word))
         return ids
 
