@@ -13,11 +13,13 @@ import xxhash
 SHINGLE = 5
 CHUNKS, CHUNK, CHUNK_ERRORS = 14, 7, 1
 VALUES = CHUNKS * CHUNK
+# Longer signatures tell similarities apart more finely; they have no keys.
+LONG_VALUES = 512
 
 _numbers = np.random.default_rng(20)
 WORD_FACTORS = _numbers.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-FACTORS = (_numbers.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
-SHIFTS = _numbers.integers(0, 2**32, VALUES, dtype=np.uint32)[:, None]
+FACTORS = (_numbers.integers(0, 2**31, LONG_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
+SHIFTS = _numbers.integers(0, 2**32, LONG_VALUES, dtype=np.uint32)[:, None]
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,10 +39,10 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(hashes * SPREAD)
 
 
-def signature(hashes: np.ndarray) -> bytes:
+def signature(hashes: np.ndarray, values: int = VALUES) -> bytes:
     """The MinHash signature of a non-empty set."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    least = (short * FACTORS + SHIFTS).min(axis=1)
+    least = (short * FACTORS[:values] + SHIFTS[:values]).min(axis=1)
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
@@ -56,3 +58,7 @@ def chunk_keys(signatures: np.ndarray) -> np.ndarray:
         keys.append(key)
     return np.concatenate(keys, axis=1)
 
+
+def allowed_differences(values: int, similarity: float) -> float:
+    """Four standard deviations above the mean number of differing values at that similarity."""
+    return values * (1 - similarity) + 4 * (values * similarity * (1 - similarity)) ** 0.5

@@ -10,6 +10,7 @@ then compared pair by pair, by signature first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,6 @@ from tallyloom.llm.components import connected_components
 from tallyloom.operators.ranking import top_k_per_group
 
 SIMILARITY = 75  # per cent of the union
-# Signatures of pairs at that similarity differ in 24.4 values on average, with
-# a standard deviation of 4.3; this is over four deviations more.
-MOST_DIFFERENCES = 42
 ROWS_PER_PART = 4096
 HASH_BYTES = 5
 
@@ -64,7 +62,7 @@ def signature_keys(sets: DataFrame) -> DataFrame:
 
 
 def as_signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, minhash.VALUES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
 def shared_keys(sets: DataFrame) -> DataFrame:
@@ -80,18 +78,24 @@ def shared_keys(sets: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, hashes`` of the documents in ``ids``: shingle hashes of five bytes each."""
+    """``id, hashes, signature`` of the documents in ``ids``.
+
+    ``hashes`` has five bytes for each shingle; the signature is a long one.
+    """
 
     def make():
         def row(doc_id, text):
-            hashes = minhash.shingles(text) >> np.uint64(64 - 8 * HASH_BYTES)
-            yield doc_id, hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+            hashes = minhash.shingles(text)
+            if len(hashes):
+                short = (hashes >> np.uint64(64 - 8 * HASH_BYTES)).astype("<u8").view(np.uint8)
+                packed = short.reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+                yield doc_id, packed, minhash.signature(hashes, minhash.LONG_VALUES)
 
         return row
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_bytes().alias("text"))
     wanted = mark_members(rows, ids, ["id"], "wanted").where("wanted").select("id", "text")
-    return write_table(flat_map_rows(wanted, make, "id long, hashes binary"), "full_sets")
+    return write_table(flat_map_rows(wanted, make, "id long, hashes binary, signature binary"), "full_sets")
 
 
 @F.pandas_udf(BooleanType())
@@ -122,9 +126,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def pairs_between_components(shared: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+def pairs_between_components(
+    shared: DataFrame, components: DataFrame, signatures: DataFrame, closest_only: bool
+) -> DataFrame:
     """``a, b``: documents that share a key but no component, and have similar signatures.
 
+    With ``closest_only``, each document comes with its closest partner per key.
     Within a key, only documents outside the leader's component are compared
     with the others; a key whose documents are all connected costs nothing.
     Keys with many documents are compared in parts.
@@ -142,13 +149,14 @@ def pairs_between_components(shared: DataFrame, components: DataFrame, sets: Dat
         .select("key", "home", "parts")
     )
     rows = write_table(
-        members.select("key", "id", "component_id").join(mixed, "key").join(sets.select("id", "signature"), "id"),
+        members.select("key", "id", "component_id").join(mixed, "key").join(signatures.select("id", "signature"), "id"),
         "mixed_keys",
     ).withColumn("part", F.expr("int(pmod(xxhash64(id), parts))"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     outside = rows.where("component_id <> home").withColumns({"row": F.col("part"), "outside": F.lit(True)})
     all_rows = rows.withColumns({"column": F.col("part"), "outside": F.lit(False)})
     order = ["key", "row", "column"]
+    compare = partial(compare_groups, closest_only)
     columns = [*order, "outside", "id", "component_id", "signature"]
     return (
         outside.withColumn("column", every)
@@ -156,12 +164,12 @@ def pairs_between_components(shared: DataFrame, components: DataFrame, sets: Dat
         .union(all_rows.withColumn("row", every).select(columns))
         .repartition(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(compare_groups, "a long, b long")
+        .mapInArrow(compare, "a long, b long")
         .distinct()
     )
 
 
-def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compare_groups(closest_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare signatures within each run of rows with equal first three columns.
 
     There are many small groups, too many to call Python for each.
@@ -173,23 +181,26 @@ def compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         groups = np.stack([waiting.column(k).to_numpy() for k in range(3)])
         starts = np.flatnonzero((groups[:, 1:] != groups[:, :-1]).any(axis=0)) + 1
         if len(starts):
-            yield similar_signatures(waiting.slice(0, starts[-1]), [0, *starts])
+            yield similar_signatures(waiting.slice(0, starts[-1]), [0, *starts], closest_only)
             waiting = waiting.slice(starts[-1])
     if waiting is not None:
-        yield similar_signatures(waiting, [0, len(waiting)])
+        yield similar_signatures(waiting, [0, len(waiting)], closest_only)
 
 
-def similar_signatures(rows: pa.Table, borders: list[int]) -> pa.RecordBatch:
+def similar_signatures(rows: pa.Table, borders: list[int], closest_only: bool) -> pa.RecordBatch:
     """Pairs of an outside row and another row of its group in another component."""
     outside, ids, components = (rows.column(k).to_numpy() for k in (3, 4, 5))
     signatures = as_signatures(rows.column(6))
+    most = minhash.allowed_differences(signatures.shape[1], SIMILARITY / 100)
     found = []
     for start, end in zip(borders, borders[1:]):
         mine = np.arange(start, end)
         others = mine[~outside[mine]]
         for i in mine[outside[mine]]:
-            near = (signatures[others] != signatures[i]).sum(axis=1) <= MOST_DIFFERENCES
-            for j in others[near & (components[others] != components[i])]:
+            elsewhere = others[components[others] != components[i]]
+            differences = (signatures[elsewhere] != signatures[i]).sum(axis=1)
+            limit = min(most, differences.min()) if closest_only and len(elsewhere) else most
+            for j in elsewhere[differences <= limit]:
                 found.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
     pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -219,8 +230,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = shared.where("id <> leader").groupBy("id", "leader").count()
     first = top_k_per_group(leaders, ["id"], [F.desc("count"), F.col("leader")], 1)
     links = confirmed(first.select(F.col("id").alias("a"), F.col("leader").alias("b")), hashes)
-    pairs = write_table(pairs_between_components(shared, connected_components(links), sets), "candidate_pairs")
-    components = connected_components(links.union(confirmed(pairs, hashes)))
+    components = connected_components(links)
+    # Then each with its closest partner elsewhere, which leaves few documents
+    # outside large groups, and at last every pair that could still be a link.
+    for signatures, closest_only in ((sets, True), (hashes, False)):
+        pairs = pairs_between_components(shared, components, signatures, closest_only)
+        links = links.union(confirmed(write_table(pairs, "candidate_pairs"), hashes))
+        components = connected_components(links)
     classes = (
         sets.join(components, "id", "left")
         .withColumn("component_id", F.coalesce("component_id", "id"))
