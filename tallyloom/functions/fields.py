@@ -30,10 +30,6 @@ def strict_integer(col: Column, type_name: str = "bigint") -> Column:
     return F.when(col.rlike(_INTEGER_TEXT), col.try_cast(type_name))
 
 
-def is_integer_text(col: Column) -> Column:
-    return col.rlike(_INTEGER_TEXT)
-
-
 def fixed_width(line: Column, start: int, end: int) -> Column:
     """Characters [start, end) of a line, or null when the line is shorter than ``end``."""
     return F.when(F.length(line) >= end, F.substring(line, start + 1, end - start))

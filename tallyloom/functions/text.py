@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
-BLANK_LINE_PATTERN = r"^[ \t\n\r\f]*$"
+BLANK_LINE_PATTERN = r"^[ \t\n\r\f]*\z"
 
 
 def tokens(text: Column) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.session import shared_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
@@ -42,6 +44,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], position_col: str =
     (one row per partition) supplies each partition's starting position.
     ``order`` must be a total order for positions to be deterministic.
     """
+    shared_dir(df.sparkSession)  # sets the checkpoint folder if the session has none yet
     tagged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

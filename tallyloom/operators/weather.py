@@ -8,7 +8,7 @@ lines without a de-duplication shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import truncating_div
@@ -184,3 +184,35 @@ def is_late(max_delay_hours: float = 48.0) -> Column:
     return F.coalesce(delay_micros() > limit, F.lit(False))
 
 
+def longest_gaps(readings: DataFrame) -> DataFrame:
+    """``station, year, observations, gap_start, gap_end, gap_minutes``.
+
+    A gap runs to the station's next observation time, even across years, and
+    belongs to the year it starts in; of equal gaps the earliest counts.  Each
+    year of a station is ordered by itself, and only its first time is carried
+    to the year before.
+    """
+    times = (
+        readings.where(F.col("station").isNotNull() & F.col("observed_at").isNotNull())
+        .select("station", "observed_at")
+        .distinct()
+        .withColumn("year", F.year("observed_at"))
+    )
+    years = times.groupBy("station", "year").agg(F.min("observed_at").alias("first"))
+    following = F.lead("first").over(Window.partitionBy("station").orderBy("year"))
+    years = years.select("station", "year", following.alias("next_year"))
+    in_year = F.lead("observed_at").over(Window.partitionBy("station", "year").orderBy("observed_at"))
+    gaps = (
+        times.withColumn("in_year", in_year)
+        .join(years, ["station", "year"])
+        .withColumn("gap_end", F.coalesce("in_year", "next_year"))
+        .withColumn("seconds", F.unix_seconds("gap_end") - F.unix_seconds("observed_at"))
+    )
+    # Largest number of seconds first, then the earliest start.
+    rank = F.when(F.col("seconds").isNotNull(), F.struct("seconds", -F.unix_seconds("observed_at")))
+    longest = F.max_by(F.struct("observed_at", "gap_end", "seconds"), rank)
+    return gaps.groupBy("station", "year").agg(F.count(F.lit(1)).alias("observations"), longest.alias("gap")).select(
+        "station", "year", "observations",
+        F.col("gap.observed_at").alias("gap_start"), "gap.gap_end",
+        F.expr("gap.seconds div 60").alias("gap_minutes"),
+    )

@@ -12,67 +12,70 @@ from pyspark.sql import functions as F
 from tallyloom.sources.weather import is_accepted
 
 
+HELD_OUT_PERCENT = 20
+LEARNING_ROWS = 500_000
+
+
 def split_bucket(*cols: str) -> Column:
     """A stable number in [0, 100) from the row key, for reproducible splits."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(100))
 
 
 def quality_features(readings: DataFrame) -> DataFrame:
-    """Labelled rows for the flag model: station, month, hour, temperature, ``flagged``."""
-    usable = readings.where(
-        F.col("temperature").isNotNull()
-        & F.col("quality").isNotNull()
-        & F.col("observed_at").isNotNull()
-        & F.col("station").isNotNull()
+    """All readings with a station, time and temperature, and what the flag model sees of them.
+
+    ``distance`` is how far a temperature lies from the station's median for
+    that calendar month; ``label`` is null without a quality code.
+    """
+    usable = readings.where("temperature IS NOT NULL AND observed_at IS NOT NULL AND station IS NOT NULL").select(
+        "path", "line_no", "station", "observed_at", "temperature", "quality",
+        F.month("observed_at").alias("month"),
+        F.hour("observed_at").alias("hour"),
+        F.when(F.col("quality").isNotNull(), F.when(is_accepted(F.col("quality")), 0.0).otherwise(1.0)).alias("label"),
+        (split_bucket("path", "line_no") < HELD_OUT_PERCENT).alias("held_out"),
     )
-    return usable.select(
-        "path",
-        "line_no",
-        "station",
-        "observed_at",
-        "temperature",
-        "quality",
-        F.month(F.col("observed_at")).alias("month"),
-        F.hour(F.col("observed_at")).alias("hour"),
-        F.when(is_accepted(F.col("quality")), 0.0).otherwise(1.0).alias("label"),
+    medians = usable.groupBy("station", "month").agg(F.percentile_approx("temperature", 0.5).alias("median"))
+    return usable.join(medians, ["station", "month"]).withColumns(
+        {
+            "distance": F.abs(F.col("temperature") - F.col("median")) / 100.0,
+            "temperature_scaled": F.col("temperature") / 100.0,
+        }
     )
 
 
 def quality_pipeline(num_features: int = 1 << 14) -> Pipeline:
-    """Station hashed into a fixed-width vector, month and hour one-hot, temperature scaled."""
+    """Station hashed into a fixed-width vector, month and hour one-hot, temperature and its distance."""
     hasher = FeatureHasher(inputCols=["station"], outputCol="station_vec", numFeatures=num_features,
                            categoricalCols=["station"])
     onehot = OneHotEncoder(inputCols=["month", "hour"], outputCols=["month_vec", "hour_vec"], handleInvalid="keep")
     assembler = VectorAssembler(
-        inputCols=["station_vec", "month_vec", "hour_vec", "temperature_scaled"], outputCol="features"
+        inputCols=["station_vec", "month_vec", "hour_vec", "temperature_scaled", "distance"], outputCol="features"
+    )
+    model = LogisticRegression(
+        featuresCol="features", labelCol="label", weightCol="weight", maxIter=25, regParam=0.001
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[hasher, onehot, assembler, model])
 
 
-def _scaled(df: DataFrame) -> DataFrame:
-    return df.withColumn("temperature_scaled", F.col("temperature").cast("double") / F.lit(100.0))
-
+def train_quality_model(features: DataFrame, learning_rows: int = LEARNING_ROWS) -> PipelineModel:
+    """Fit on about ``learning_rows`` labelled rows at most, none of them held out.
 
-def train_quality_model(labelled: DataFrame, test_percent: int = 20) -> tuple[PipelineModel, DataFrame]:
-    """Fit on rows outside the held-out buckets; return the model and held-out rows."""
-    bucketed = _scaled(labelled).withColumn("_bucket", split_bucket("path", "line_no"))
-    train = bucketed.where(F.col("_bucket") >= test_percent)
-    test = bucketed.where(F.col("_bucket") < test_percent)
-    return quality_pipeline().fit(train), test
-
-
-def predict_flags(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``path, line_no, station, observed_at, temperature, quality, flagged, probability, predicted``."""
-    scored = model.transform(rows if "temperature_scaled" in rows.columns else _scaled(rows))
-    return scored.select(
-        "path",
-        "line_no",
-        "station",
-        "observed_at",
-        "temperature",
-        "quality",
+    Flagged and accepted readings weigh the same in total.
+    """
+    usable = features.where("label IS NOT NULL AND NOT held_out")
+    rows, flagged = usable.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    share = learning_rows / max(rows, 1)
+    draw = F.xxhash64(F.lit("draw"), "path", "line_no") / F.lit(2.0**64) + 0.5
+    weight = F.when(F.col("label") == 1, rows / (2 * max(flagged, 1))).otherwise(rows / (2 * max(rows - flagged, 1)))
+    return quality_pipeline().fit(usable.where(draw < share).withColumn("weight", weight))
+
+
+def predict_flags(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """``path, line_no, station, observed_at, temperature, quality, flagged, held_out, probability, predicted``."""
+    return model.transform(features).select(
+        "path", "line_no", "station", "observed_at", "temperature", "quality",
         (F.col("label") == 1.0).alias("flagged"),
+        "held_out",
         vector_to_array(F.col("probability"))[1].alias("probability"),
         (F.col("prediction") == 1.0).alias("predicted"),
     )
@@ -81,28 +84,32 @@ def predict_flags(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def impute_temperatures(readings: DataFrame) -> DataFrame:
     """Fill missing temperatures from the same station's neighbouring observations.
 
-    Within each (station, year) the previous and next readings with a
-    temperature are found by window functions, and the gap is filled by
+    Within each (station, year) the previous and next accepted readings with
+    a temperature are found by window functions, and the gap is filled by
     linear interpolation in time (or with the one neighbour there is).
     Without neighbours the station's mean for that calendar month is used.
     Partitioning by (station, year) keeps the busiest station spread over
     many tasks.  Returns ``path, line_no, station, observed_at, temperature,
-    imputed, method`` for readings with a station and observation time.
+    imputed, method``; readings without a station or time are not filled.
     """
-    base = readings.where(F.col("station").isNotNull() & F.col("observed_at").isNotNull())
+    placed = F.col("station").isNotNull() & F.col("observed_at").isNotNull()
+    base = readings.where(placed)
     base = base.withColumn("_t", F.unix_seconds("observed_at")).withColumn("_y", F.year("observed_at"))
-    w = Window.partitionBy("station", "_y").orderBy("_t", "path", "line_no")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    known_t = F.when(F.col("temperature").isNotNull(), F.col("_t"))
+    order = ["_t", "path", "line_no"]
+    year = Window.partitionBy("station", "_y")
+    before = year.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Backwards in time, so that this frame grows by a row at a time as well.
+    after = year.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    reliable = F.col("temperature").isNotNull() & F.coalesce(is_accepted(F.col("quality")), F.lit(False))
+    known_v, known_t = F.when(reliable, F.col("temperature")), F.when(reliable, F.col("_t"))
     with_neighbours = (
-        base.withColumn("_prev_v", F.last("temperature", ignorenulls=True).over(before))
+        base.withColumn("_prev_v", F.last(known_v, ignorenulls=True).over(before))
         .withColumn("_prev_t", F.last(known_t, ignorenulls=True).over(before))
-        .withColumn("_next_v", F.first("temperature", ignorenulls=True).over(after))
-        .withColumn("_next_t", F.first(known_t, ignorenulls=True).over(after))
+        .withColumn("_next_v", F.last(known_v, ignorenulls=True).over(after))
+        .withColumn("_next_t", F.last(known_t, ignorenulls=True).over(after))
     )
     monthly = (
-        base.where(F.col("temperature").isNotNull())
+        base.where(reliable)
         .groupBy("station", F.month("observed_at").alias("_m"))
         .agg(F.avg("temperature").alias("_month_mean"))
     )
@@ -125,6 +132,10 @@ def impute_temperatures(readings: DataFrame) -> DataFrame:
         .when(method == "next", F.col("_next_v").cast("double"))
         .when(method == "station_month_mean", F.col("_month_mean"))
     )
+    observed = F.when(~missing, "observed").alias("method")
+    unplaced = readings.where(~placed).select(
+        "path", "line_no", "station", "observed_at", "temperature", F.lit(False).alias("imputed"), observed
+    )
     return joined.select(
         "path",
         "line_no",
@@ -133,4 +144,4 @@ def impute_temperatures(readings: DataFrame) -> DataFrame:
         F.round(value).cast("int").alias("temperature"),
         (missing & value.isNotNull()).alias("imputed"),
         method.alias("method"),
-    )
+    ).unionByName(unplaced)

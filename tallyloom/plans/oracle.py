@@ -46,6 +46,7 @@ def oracle_queries() -> dict[str, str]:
         "station_yearly_temperature": w.STATION_YEAR_STATISTICS_SQL,
         "reading_quality_breakdown": w.QUALITY_CODES_BY_YEAR_SQL,
         "station_inventory": w.STATION_INVENTORY_SQL,
+        "station_gap_report": w.STATION_GAPS_SQL,
         "temperature_trend_by_station": w.STATION_TRENDS_SQL,
         "weather_readings_table_write": w.PUBLISHED_READINGS_SQL,
         "late_reading_quarantine": w.LATE_READINGS_SQL,

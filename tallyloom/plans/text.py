@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import tokens
 from tallyloom.operators import words
 from tallyloom.session import fresh_dir
-from tallyloom.sources.sinks import write_report
+from tallyloom.sources.sinks import publish_report
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import ordered_pattern_rows, ordered_patterns
 
@@ -44,8 +44,8 @@ def run_word_count_job(
     observed = cleaned.observe(
         counter, F.coalesce(F.sum(F.size(tokens(F.col("cleaned")))), F.lit(0)).cast("bigint").alias("input_words")
     )
-    write_report(words.word_count(observed), out_dir or fresh_dir(spark, "word_count"))
-    return words.word_count(cleaned), int(counter.get["input_words"])
+    counts = publish_report(words.word_count(observed), out_dir or fresh_dir(spark, "word_count"))
+    return counts, int(counter.get["input_words"])
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

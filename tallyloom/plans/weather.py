@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import weather
 from tallyloom.session import fresh_dir
-from tallyloom.sources.sinks import write_partitioned_by_year, write_report
+from tallyloom.sources.sinks import publish_quarantine, publish_report, write_partitioned_by_year
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.weather import parse_weather_lines, weather_quarantine
 
@@ -31,23 +31,26 @@ def weather_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir)
 
 
-def weather_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot yield a reading, with the first reason."""
-    return weather_quarantine(weather_lines(spark, data_dir))
+def weather_lines_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write records that yield no reading, with the first reason, to one table and readings to another.
+
+    Returns the table of failing records.
+    """
+    bad = weather_quarantine(weather_lines(spark, data_dir))
+    good = readings(spark, data_dir).join(bad, ["path", "line_no"], "left_anti")
+    return publish_quarantine(good, bad, out_dir or fresh_dir(spark, "weather_lines"))
 
 
 def yearly_min_temperature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lowest accepted temperature per year, written as a tab-separated report."""
     df = weather.min_temperature_by_year(readings(spark, data_dir, dedupe=False))
-    write_report(df, out_dir or fresh_dir(spark, "yearly_min_temperature"))
-    return df
+    return publish_report(df, out_dir or fresh_dir(spark, "yearly_min_temperature"))
 
 
 def yearly_mean_temperature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly truncated mean over flagged readings, as the original job computed it."""
     df = weather.avg_temperature_by_year(readings(spark, data_dir), quality="flagged")
-    write_report(df, out_dir or fresh_dir(spark, "yearly_mean_temperature"))
-    return df
+    return publish_report(df, out_dir or fresh_dir(spark, "yearly_mean_temperature"))
 
 
 def yearly_mean_temperature_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +76,11 @@ def temperature_trend_by_station(spark: SparkSession, data_dir: str) -> DataFram
     return weather.station_trends(weather.station_year_stats(readings(spark, data_dir)))
 
 
+def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest time without observations per station and year, to find outages."""
+    return weather.longest_gaps(readings(spark, data_dir, dedupe=False))
+
+
 def station_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.station_inventory(readings(spark, data_dir))
 
@@ -101,11 +109,11 @@ def weather_readings_table_write(spark: SparkSession, data_dir: str, table_dir:
 
 
 def reading_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of a flag model on held-out readings (20% by key hash)."""
+    """How likely each reading is to be flagged; ``held_out`` marks rows the model hasn't learned from."""
     from tallyloom.operators.weather_models import predict_flags, quality_features, train_quality_model
 
-    model, held_out = train_quality_model(quality_features(readings(spark, data_dir)))
-    return predict_flags(model, held_out)
+    features = quality_features(readings(spark, data_dir))
+    return predict_flags(train_quality_model(features), features)
 
 
 def missing_temperature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

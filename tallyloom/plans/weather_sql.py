@@ -104,3 +104,21 @@ GROUP BY ALL"""
 PUBLISHED_READINGS_SQL = READINGS_CTE + """
 SELECT path, line_no, station, observed_at, year, temperature, quality FROM readings
 WHERE year IS NOT NULL AND quality IS NOT NULL"""
+
+STATION_GAPS_SQL = READINGS_CTE + """
+, times AS (
+  SELECT DISTINCT station, observed_at FROM readings WHERE station IS NOT NULL AND observed_at IS NOT NULL
+),
+gaps AS (
+  SELECT station, CAST(year(observed_at) AS INT) AS year, observed_at AS gap_start,
+    lead(observed_at) OVER (PARTITION BY station ORDER BY observed_at) AS gap_end
+  FROM times
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY station, year) AS observations,
+    row_number() OVER (PARTITION BY station, year ORDER BY gap_end - gap_start DESC NULLS LAST, gap_start) AS place
+  FROM gaps
+)
+SELECT station, year, observations, CASE WHEN gap_end IS NOT NULL THEN gap_start END, gap_end,
+  date_diff('minute', gap_start, gap_end)
+FROM ranked WHERE place = 1"""

@@ -14,7 +14,7 @@ from tallyloom.operators import hierarchy, workforce
 from tallyloom.operators.tables import merge_history, upsert_latest
 from tallyloom.session import fresh_dir
 from tallyloom.sources.departments import current_departments, parse_department_lines
-from tallyloom.sources.sinks import render_report, write_report
+from tallyloom.sources.sinks import publish_quarantine, publish_report, render_report
 from tallyloom.sources.staff import hire_date_texts, parse_staff_lines, staff_quarantine
 from tallyloom.sources.tables import read_table
 
@@ -41,8 +41,7 @@ def joined_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    write_report(df, out_dir or fresh_dir(spark, name))
-    return df
+    return publish_report(df, out_dir or fresh_dir(spark, name))
 
 
 # Loading and validation
@@ -53,9 +52,14 @@ def staff_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_staff_lines(staff_lines(spark, data_dir))
 
 
-def staff_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employee lines failing validation, with the first reason."""
-    return staff_quarantine(staff_lines(spark, data_dir))
+def staff_lines_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write failing employee lines, with the first reason, to one table and the others parsed to another.
+
+    Returns the table of failing lines.
+    """
+    bad = staff_quarantine(staff_lines(spark, data_dir))
+    good = staff_lines_parse(spark, data_dir).join(bad, ["path", "line_no"], "left_anti")
+    return publish_quarantine(good, bad, out_dir or fresh_dir(spark, "staff_lines"))
 
 
 def dept_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +200,7 @@ def total_income_ranking_report(spark: SparkSession, data_dir: str, out_dir: str
 def report_lines_render(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The headcount report rendered as tab-separated lines, also written to a new folder."""
     lines = render_report(workforce.department_headcount_average(joined_employees(spark, data_dir)))
-    lines.write.mode("errorifexists").text(out_dir or fresh_dir(spark, "report_lines"))
-    return lines
+    return publish_report(lines, out_dir or fresh_dir(spark, "report_lines"))
 
 
 # Analyses over departments

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import arrow_uri, list_dir
+from tallyloom.session import arrow_uri, list_dir, shared_dir
 
 
 def report_line(df: DataFrame) -> Column:
@@ -34,6 +34,21 @@ def write_report(df: DataFrame, path: str) -> None:
     render_report(df).write.mode("errorifexists").text(path)
 
 
+def publish_report(df: DataFrame, path: str) -> DataFrame:
+    """Compute ``df`` once, write it as a report and return the computed rows."""
+    shared_dir(df.sparkSession)
+    finished = df.checkpoint()
+    write_report(finished, path)
+    return finished
+
+
+def publish_quarantine(good: DataFrame, bad: DataFrame, folder: str) -> DataFrame:
+    """Write the tables ``parsed`` and ``quarantine`` under ``folder``; returns the second as read back."""
+    good.write.parquet(f"{folder}/parsed")
+    bad.write.parquet(f"{folder}/quarantine")
+    return bad.sparkSession.read.schema(bad.schema).parquet(f"{folder}/quarantine")
+
+
 def _safe_relative(path: str) -> str:
     parts = [p for p in posixpath.normpath("/" + path).split("/") if p not in ("", ".", "..")]
     return "/".join(parts)
@@ -72,7 +87,8 @@ def write_slices(slices: DataFrame, out_dir: str) -> DataFrame:
 def write_partitioned_by_year(df: DataFrame, path: str) -> None:
     """Write a Parquet table partitioned by ``year``, replacing only the years present."""
     (
-        df.write.mode("overwrite")
+        # Brings a year together, so that not every task writes a file for it; large years are split.
+        df.hint("rebalance", "year").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(path)

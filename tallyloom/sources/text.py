@@ -1,44 +1,27 @@
-"""Text lines for word counts and the table of removal patterns."""
+"""The table of removal patterns for word counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Removal patterns become literals of the query plan, so their number is
-# capped; a pattern table larger than this is a configuration error.
-MAX_PATTERNS = 10_000
 
-
-def ordered_patterns(patterns: DataFrame) -> list[str]:
-    """Distinct pattern texts in order of their first ``line_no``.
+def ordered_pattern_rows(patterns: DataFrame) -> list[tuple[int, str]]:
+    """``(first line_no, pattern)`` of each distinct non-empty pattern, in order.
 
     The pattern table is configuration: it is small and fixed, so it is
     brought to the driver once and turned into plan literals.
     """
     firsts = (
-        patterns.where(F.col("pattern").isNotNull())
+        patterns.where(F.col("pattern") != "")
         .groupBy("pattern")
         .agg(F.min("line_no").alias("line_no"))
         .orderBy("line_no")
-        .limit(MAX_PATTERNS + 1)
         .collect()
     )
-    if len(firsts) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} removal patterns")
-    return [r["pattern"] for r in firsts]
+    return [(r["line_no"], r["pattern"]) for r in firsts]
 
 
-def ordered_pattern_rows(patterns: DataFrame) -> list[tuple[int, str]]:
-    """``(first line_no, pattern)`` of each distinct non-empty pattern, in order."""
-    firsts = (
-        patterns.where(F.col("pattern").isNotNull() & (F.col("pattern") != F.lit("")))
-        .groupBy("pattern")
-        .agg(F.min("line_no").alias("line_no"))
-        .orderBy("line_no")
-        .limit(MAX_PATTERNS + 1)
-        .collect()
-    )
-    if len(firsts) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} removal patterns")
-    return [(r["line_no"], r["pattern"]) for r in firsts]
+def ordered_patterns(patterns: DataFrame) -> list[str]:
+    """Distinct non-empty patterns in order of their first ``line_no``."""
+    return [pattern for _, pattern in ordered_pattern_rows(patterns)]

@@ -11,11 +11,16 @@ from tests.conftest import data_root
 
 
 def test_classifier_ranks_flagged_readings_above_chance(spark):
-    predictions = weather.reading_quality_classifier(spark, str(data_root() / "sf0.01"))
+    folder = str(data_root() / "sf0.01")
+    everything = weather.reading_quality_classifier(spark, folder)
+    usable = "temperature IS NOT NULL AND observed_at IS NOT NULL AND station IS NOT NULL"
+    assert everything.count() == weather.readings(spark, folder).where(usable).count()
+    predictions = everything.where("held_out AND flagged IS NOT NULL")
     scored = predictions.withColumn("label", F.col("flagged").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(scored)
     assert predictions.count() > 1000
-    assert auc > 0.55
+    assert auc > 0.75
+    assert predictions.where('flagged AND predicted').count() >= 0.5 * predictions.where('flagged').count()
 
 
 def test_imputation_beats_station_mean_on_hidden_values(spark):
