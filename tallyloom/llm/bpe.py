@@ -21,9 +21,9 @@ from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.common import flat_map_rows, text_bytes
+from tallyloom.llm.common import flat_map_rows, kept_by_worker, text_bytes
 
-CACHED_STRETCHES = 500_000
+CACHED_STRETCHES = 400_000
 LATIN_UNTIL = 0x250
 
 
@@ -193,15 +193,9 @@ def merge_symbols(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]
     return [i for i in ids if i >= 0]
 
 
-_encoders: dict[tuple[type, int], Encoder] = {}
-
-
 def worker_encoder(kind: type, specification: str) -> Encoder:
     """The encoder of this Python worker; it keeps its cache from task to task."""
-    key = (kind, hash(specification))
-    if key not in _encoders:
-        _encoders[key] = kind(specification)
-    return _encoders[key]
+    return kept_by_worker((kind.__name__, hash(specification)), lambda: kind(specification))
 
 
 def encode_and_decode(docs: DataFrame, specification: str) -> DataFrame:

@@ -63,6 +63,21 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+_kept: dict = {}
+
+
+def kept_by_worker(key, make: Callable):
+    """What ``make()`` returned for ``key`` in an earlier task of this Python worker, or a new one.
+
+    A worker keeps one such object at a time, so caches of different
+    operators don't add up.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Contents of a tokenizer file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
