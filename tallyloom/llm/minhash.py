@@ -13,6 +13,8 @@ import xxhash
 SHINGLE = 5
 CHUNKS, CHUNK, CHUNK_ERRORS = 14, 7, 1
 VALUES = CHUNKS * CHUNK
+# A key holds its chunk and the value left out above the other values.
+KEY_POSITION_BIT = 8 * (CHUNK - 1)
 # Longer signatures tell similarities apart more finely; they have no keys.
 LONG_VALUES = 512
 

@@ -131,11 +131,14 @@ def pairs_between_components(
 ) -> DataFrame:
     """``a, b``: documents that share a key but no component, and have similar signatures.
 
-    With ``closest_only``, each document comes with its closest partner per key.
+    With ``closest_only``, each document comes with its closest partner per key,
+    for one key of each chunk.  Otherwise each pair comes once.
     Within a key, only documents outside the leader's component are compared
     with the others; a key whose documents are all connected costs nothing.
     Keys with many documents are compared in parts.
     """
+    if closest_only:
+        shared = shared.where(F.shiftright("key", minhash.KEY_POSITION_BIT) % minhash.CHUNK == 0)
     members = shared.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     mixed = (
         members.groupBy("key")
@@ -157,7 +160,7 @@ def pairs_between_components(
     all_rows = rows.withColumns({"column": F.col("part"), "outside": F.lit(False)})
     order = ["key", "row", "column"]
     compare = partial(compare_groups, closest_only)
-    columns = [*order, "outside", "id", "component_id", "signature"]
+    columns = [*order, "outside", "id", "component_id", "home", "signature"]
     return (
         outside.withColumn("column", every)
         .select(columns)
@@ -188,20 +191,33 @@ def compare_groups(closest_only: bool, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def similar_signatures(rows: pa.Table, borders: list[int], closest_only: bool) -> pa.RecordBatch:
-    """Pairs of an outside row and another row of its group in another component."""
-    outside, ids, components = (rows.column(k).to_numpy() for k in (3, 4, 5))
-    signatures = as_signatures(rows.column(6))
+    """Pairs of an outside row and another row of its group in another component.
+
+    A pair that shares several keys is given under the first only, and of two
+    outside rows only the one with the larger id brings the other.
+    """
+    key, outside, ids, components, homes = (rows.column(k).to_numpy() for k in (0, 3, 4, 5, 6))
+    signatures = as_signatures(rows.column(7))
     most = minhash.allowed_differences(signatures.shape[1], SIMILARITY / 100)
+    keys = None if closest_only else minhash.chunk_keys(signatures[:, : minhash.VALUES])
     found = []
     for start, end in zip(borders, borders[1:]):
         mine = np.arange(start, end)
         others = mine[~outside[mine]]
         for i in mine[outside[mine]]:
             elsewhere = others[components[others] != components[i]]
+            if not closest_only:
+                elsewhere = elsewhere[(components[elsewhere] == homes[i]) | (ids[elsewhere] < ids[i])]
+            if not len(elsewhere):
+                continue
             differences = (signatures[elsewhere] != signatures[i]).sum(axis=1)
-            limit = min(most, differences.min()) if closest_only and len(elsewhere) else most
-            for j in elsewhere[differences <= limit]:
-                found.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+            if closest_only:
+                nearest = differences.argmin()
+                close = elsewhere[[nearest]] if differences[nearest] <= most else elsewhere[:0]
+            else:
+                close = elsewhere[differences <= most]
+                close = close[keys[i, (keys[close] == keys[i]).argmax(axis=1)] == key[i]]
+            found += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in close]
     pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
