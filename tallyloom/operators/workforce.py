@@ -21,10 +21,12 @@ from tallyloom.sources.staff import EMPLOYEE_COLUMNS
 def latest_employees(parsed: DataFrame) -> DataFrame:
     """One row per ``empno``: the parsed line with the greatest ``(path, line_no)``.
 
-    The winning line replaces every field, nulls included.
+    The winning line replaces every field, nulls included.  ``parsed`` may
+    lack columns that a job doesn't need.
     """
     with_key = parsed.where(F.col("empno").isNotNull())
-    return latest_by_key(with_key, ["empno"], ["path", "line_no"]).select(*EMPLOYEE_COLUMNS)
+    columns = [c for c in EMPLOYEE_COLUMNS if c in parsed.columns]
+    return latest_by_key(with_key, ["empno"], ["path", "line_no"]).select(*columns)
 
 
 def attach_department(emp: DataFrame, dept: DataFrame, how: str = "inner") -> DataFrame:

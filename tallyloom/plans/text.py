@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import tokens
+from tallyloom.functions.text import remove_patterns, tokens
 from tallyloom.operators import words
 from tallyloom.session import fresh_dir
 from tallyloom.sources.sinks import publish_report
+from tallyloom.sources.stored_files import read_text, read_text_lines
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import ordered_pattern_rows, ordered_patterns
 
@@ -34,17 +35,30 @@ def job_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_word_count_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> tuple[DataFrame, int]:
-    """Write the word count report and return the counts and the token counter.
+    """Write the word count report and return the counts and the token counter."""
+    return _count_words(job_lines(spark, data_dir), out_dir or fresh_dir(spark, "word_count"))
 
-    The token total is collected as an observed metric of the same pass that
-    writes the report, like a job counter.
+
+def count_words_of_files(
+    spark: SparkSession, folder: str, pattern_file: str, out_dir: str
+) -> tuple[DataFrame, int]:
+    """The word count job over the text files below ``folder``, with one removal pattern per line of a file."""
+    patterns = read_text_lines(spark, pattern_file).withColumnRenamed("line", "pattern")
+    cleaned = remove_patterns(F.col("line"), ordered_patterns(patterns)).alias("cleaned")
+    return _count_words(read_text(spark, folder).select(cleaned), out_dir)
+
+
+def _count_words(cleaned: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """Counts, written as a report, and the token total.
+
+    The total is collected as an observed metric of the pass that counts, like
+    a job counter.
     """
-    cleaned = job_lines(spark, data_dir)
     counter = Observation("word_count")
     observed = cleaned.observe(
         counter, F.coalesce(F.sum(F.size(tokens(F.col("cleaned")))), F.lit(0)).cast("bigint").alias("input_words")
     )
-    counts = publish_report(words.word_count(observed), out_dir or fresh_dir(spark, "word_count"))
+    counts = publish_report(words.word_count(observed), out_dir)
     return counts, int(counter.get["input_words"])
 
 

@@ -48,15 +48,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tallyloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; one without belongs to Hadoop's default file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a URI for Arrow's file systems, which tasks use to write single files.
 
-    A path without a scheme belongs to Hadoop's default file system, as in
-    every Spark reader and writer.  Arrow knows S3 by ``s3`` only.
+    Arrow knows S3 by ``s3`` only.
     """
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    scheme, _, rest = fs.makeQualified(hadoop_path).toString().partition(":")
+    scheme, _, rest = qualified_path(spark, path).partition(":")
     return f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest.removeprefix('//')}"
 
 

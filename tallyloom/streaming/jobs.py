@@ -2,9 +2,9 @@
 
 Every function runs its query until the input present at start is consumed
 (``availableNow``), then returns the result table read back.  Running it
-again with the same checkpoint folder resumes where it stopped; copies of a
-``(path, line_no)`` already seen are dropped by a keyed de-duplication
-state, so re-delivered lines never count twice.
+again with the same checkpoint folder resumes where it stopped.  Jobs that
+count keep the keys of their lines on disk, so that re-delivered lines never
+count twice; their micro-batches write additions, which are summed on reading.
 """
 
 from __future__ import annotations
@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import weather, words
 from tallyloom.session import fresh_dir
-from tallyloom.sources.tables import LINE_KEY, read_table, table_path
+from tallyloom.sources.tables import read_table, table_path
 from tallyloom.sources.text import ordered_patterns
 from tallyloom.sources.weather import READING_COLUMNS, parse_weather_lines, weather_quarantine
 from tallyloom.streaming.common import (
-    batch_folder,
     changelog_writer,
     read_batches,
     read_changelog,
     read_stream,
     run_batches,
 )
+from tallyloom.streaming.deliveries import once_per_line
 
 WEATHER_LINE_SCHEMA = "path string, line_no bigint, received_at timestamp, line string"
 TEXT_LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -55,13 +55,14 @@ def word_count_stream(
 ) -> DataFrame:
     """Keep word counts (word count job settings) current as text lines arrive."""
     result, checkpoint = _dirs(spark, "stream_word_count", work_dir)
-    lines = read_stream(spark, source, TEXT_LINE_SCHEMA).dropDuplicates(list(LINE_KEY))
-    cleaned = lines.select(
-        "path", "line_no", words.remove_patterns(F.col("line"), patterns).alias("cleaned")
-    )
-    counts = words.word_count(cleaned)
-    run_batches(counts, checkpoint, changelog_writer(result), "update").awaitTermination()
-    return read_changelog(spark, result, ["word"], "word string, n bigint")
+    lines = read_stream(spark, source, TEXT_LINE_SCHEMA)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        cleaned = batch.select(words.remove_patterns(F.col("line"), patterns).alias("cleaned"))
+        changelog_writer(result)(words.word_count(cleaned), batch_id)
+
+    run_batches(lines, checkpoint, once_per_line(f"{result}-keys", write_batch)).awaitTermination()
+    return read_batches(spark, result, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def utc_day(ts: F.Column) -> F.Column:
@@ -74,17 +75,21 @@ def station_daily_min_stream(
 ) -> DataFrame:
     """Daily minimum and count of accepted, on-time readings per station."""
     result, checkpoint = _dirs(spark, "stream_station_daily_min", work_dir)
-    lines = read_stream(spark, source, WEATHER_LINE_SCHEMA).dropDuplicates(list(LINE_KEY))
-    readings = parse_weather_lines(lines, dedupe=False)
-    usable = weather.accepted_readings(readings).where(
-        F.col("observed_at").isNotNull() & ~weather.is_late(max_delay_hours)
-    )
-    daily = usable.groupBy("station", utc_day(F.col("observed_at")).alias("day")).agg(
-        F.min("temperature").alias("min_temperature"), F.count(F.lit(1)).alias("readings")
-    )
-    run_batches(daily, checkpoint, changelog_writer(result), "update").awaitTermination()
-    return read_changelog(
-        spark, result, ["station", "day"], "station string, day date, min_temperature int, readings bigint"
+    lines = read_stream(spark, source, WEATHER_LINE_SCHEMA)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        usable = weather.accepted_readings(parse_weather_lines(batch, dedupe=False)).where(
+            F.col("observed_at").isNotNull() & ~weather.is_late(max_delay_hours)
+        )
+        daily = usable.groupBy("station", utc_day(F.col("observed_at")).alias("day")).agg(
+            F.min("temperature").alias("min_temperature"), F.count(F.lit(1)).alias("readings")
+        )
+        changelog_writer(result)(daily, batch_id)
+
+    run_batches(lines, checkpoint, once_per_line(f"{result}-keys", write_batch)).awaitTermination()
+    parts = read_batches(spark, result, "station string, day date, min_temperature int, readings bigint")
+    return parts.groupBy("station", "day").agg(
+        F.min("min_temperature").alias("min_temperature"), F.sum("readings").alias("readings")
     )
 
 
@@ -93,9 +98,13 @@ def late_reading_stream(
 ) -> DataFrame:
     """Divert readings received more than ``max_delay_hours`` after observation to a side table."""
     result, checkpoint = _dirs(spark, "stream_late_readings", work_dir)
-    lines = read_stream(spark, source, WEATHER_LINE_SCHEMA).dropDuplicates(list(LINE_KEY))
-    late = weather.late_readings(parse_weather_lines(lines, dedupe=False), max_delay_hours)
-    run_batches(late, checkpoint, changelog_writer(result)).awaitTermination()
+    lines = read_stream(spark, source, WEATHER_LINE_SCHEMA)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        late = weather.late_readings(parse_weather_lines(batch, dedupe=False), max_delay_hours)
+        changelog_writer(result)(late, batch_id)
+
+    run_batches(lines, checkpoint, once_per_line(f"{result}-keys", write_batch)).awaitTermination()
     return read_batches(
         spark,
         result,
@@ -108,21 +117,13 @@ def weather_ingest_stream(spark: SparkSession, source: str, work_dir: str | None
     """Append typed readings to a table and bad records to a quarantine table."""
     base = work_dir or fresh_dir(spark, "stream_weather_ingest")
     readings_dir, quarantine_dir, checkpoint = f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoint"
-    lines = read_stream(spark, source, WEATHER_LINE_SCHEMA).dropDuplicates(list(LINE_KEY))
+    lines = read_stream(spark, source, WEATHER_LINE_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            parse_weather_lines(batch, dedupe=False).write.mode("overwrite").parquet(
-                batch_folder(readings_dir, batch_id)
-            )
-            weather_quarantine(batch, dedupe=False).write.mode("overwrite").parquet(
-                batch_folder(quarantine_dir, batch_id)
-            )
-        finally:
-            batch.unpersist()
-
-    run_batches(lines, checkpoint, write_batch).awaitTermination()
+        changelog_writer(readings_dir)(parse_weather_lines(batch, dedupe=False), batch_id)
+        changelog_writer(quarantine_dir)(weather_quarantine(batch, dedupe=False), batch_id)
+
+    run_batches(lines, checkpoint, once_per_line(f"{base}/keys", write_batch)).awaitTermination()
     schema = (
         "path string, line_no bigint, station string, observed_at timestamp, "
         "received_at timestamp, year int, temperature int, quality string"
