@@ -184,6 +184,30 @@ def is_late(max_delay_hours: float = 48.0) -> Column:
     return F.coalesce(delay_micros() > limit, F.lit(False))
 
 
+def monthly_anomalies(readings: DataFrame) -> DataFrame:
+    """``station, year, month, readings, mean_temperature, normal_temperature, anomaly``.
+
+    The normal is the mean of all accepted readings of a station in that
+    calendar month over all years.  Months are those of the UTC observation
+    time; normals are added up from the months, so readings are grouped once.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("observed_at") / 86_400).cast("int"))
+    months = (
+        accepted_readings(readings)
+        .where(F.col("observed_at").isNotNull())
+        .groupBy("station", F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("total"))
+    )
+    all_years = Window.partitionBy("station", "month")
+    normal = F.sum("total").over(all_years) / F.sum("readings").over(all_years)
+    return (
+        months.withColumn("mean_temperature", F.col("total") / F.col("readings"))
+        .withColumn("normal_temperature", normal)
+        .withColumn("anomaly", F.col("mean_temperature") - F.col("normal_temperature"))
+        .drop("total")
+    )
+
+
 def longest_gaps(readings: DataFrame) -> DataFrame:
     """``station, year, observations, gap_start, gap_end, gap_minutes``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import weather
+from tallyloom.operators.tables import upsert_latest
 from tallyloom.session import fresh_dir
 from tallyloom.sources.sinks import publish_quarantine, publish_report, write_partitioned_by_year
 from tallyloom.sources.tables import read_table
@@ -81,6 +82,28 @@ def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.longest_gaps(readings(spark, data_dir, dedupe=False))
 
 
+def station_monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each month was than usual at its station."""
+    return weather.monthly_anomalies(readings(spark, data_dir))
+
+
+def weather_corrections_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge readings into a table with one row per station and observation time.
+
+    The reading received last replaces earlier ones wholly.
+    """
+    updates = readings(spark, data_dir, dedupe=False).where(F.col("observed_at").isNotNull()).select(
+        "station", "observed_at", "received_at", "temperature", "quality", "path", "line_no"
+    )
+    return upsert_latest(
+        spark,
+        table_dir or fresh_dir(spark, "current_readings"),
+        updates,
+        ["station", "observed_at"],
+        ["received_at", "path", "line_no"],
+    )
+
+
 def station_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.station_inventory(readings(spark, data_dir))
 
