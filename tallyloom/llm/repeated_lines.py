@@ -1,10 +1,10 @@
 """Removing passages that an earlier document, or an earlier place, already has.
 
-Each line is hashed, and from every stretch of lines with ``RUN_WORDS`` words the
-smallest hash becomes a fingerprint.  A passage of at least that many words
-therefore has the same fingerprints wherever it occurs.  Every fingerprint is
-joined with its first occurrence, the match grows line by line in both
-directions, and runs that reach ``RUN_WORDS`` words are removed.
+From every line, the fewest lines onward and the fewest lines back that hold
+``RUN_WORDS`` words each form a stretch, which is known by the hash of all its
+lines.  Stretches that occurred before are removed.  A passage of at least that
+many words has the same stretches wherever it occurs, and they cover it whole,
+so it goes even if its parts first occur in different places.
 """
 
 from __future__ import annotations
@@ -47,60 +47,50 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(line, WHITE_SPACE + "+", " ")))
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """``key, id, n, hash`` of the smallest hash in each stretch of ``RUN_WORDS`` words."""
-    stretch = Window.partitionBy("key").orderBy("start").rangeBetween(0, RUN_WORDS - 1)
-    return lines.select("key", "id", F.min(F.struct("hash", "n")).over(stretch).alias("least")).select(
-        "key", "id", "least.n", "least.hash"
-    ).distinct()
+def stretches(lines: DataFrame) -> DataFrame:
+    """``hash, id, key, start_n, end_n``: the shortest stretches of ``RUN_WORDS`` words from and up to each line."""
+    document = Window.partitionBy("key")
+    onward = document.orderBy("start").rangeBetween(0, RUN_WORDS - 1)
+    back = document.orderBy("end").rangeBetween(1 - RUN_WORDS, 0)
 
+    def stretch(window) -> Column:
+        return F.struct(
+            F.xxhash64(F.collect_list("hash").over(window)).alias("hash"),
+            F.min("n").over(window).alias("start_n"),
+            F.max("n").over(window).alias("end_n"),
+            F.sum("words").over(window).alias("words"),
+        )
 
-def equal_lines(step: int) -> Column:
-    """How many lines in a row are equal after (``step`` 1) or before (-1) the places ``n`` and ``first_n``."""
-    room = "least(size(hashes) - n, size(first_hashes) - first_n)" if step > 0 else "least(n, first_n) - 1"
-    different = (
-        f"filter(sequence(1, {room}), k -> hashes[n - 1 + {step} * k] <> first_hashes[first_n - 1 + {step} * k])"
+    return (
+        lines.withColumn("end", F.col("start") + F.col("words"))
+        .select("id", "key", stretch(onward).alias("onward"), stretch(back).alias("back"))
+        .select("id", "key", F.explode(F.array("onward", "back")).alias("stretch"))
+        # At either end of a document there may be too few words left.
+        .where(F.col("stretch.words") >= RUN_WORDS)
+        .select("stretch.hash", "id", "key", "stretch.start_n", "stretch.end_n")
+        .distinct()
     )
-    return F.expr(f"CASE WHEN {room} < 1 THEN 0 ELSE coalesce(get({different}, 0) - 1, {room}) END")
 
 
 def repeated_runs(lines: DataFrame) -> DataFrame:
-    """``key, start_n, end_n, words, first_key, first_n`` of each run of lines that occurred before.
+    """``key, start_n, end_n``: first and last of the lines in stretches that occurred before.
 
-    Documents are in order of ``doc_id``.  ``start_n`` and ``end_n`` are the
-    first and last line of the run, ``first_n`` the line it begins with in the
-    document that has it first.
+    Documents are in order of ``doc_id``.  No line is in two runs.
     """
-    marks = write_table(fingerprints(lines), "line_fingerprints")
+    found = write_table(stretches(lines), "line_stretches")
     first = (
-        marks.groupBy("hash")
-        .agg(F.min(F.struct("id", "key", "n")).alias("first"), F.count(F.lit(1)).alias("times"))
+        found.groupBy("hash")
+        .agg(F.min(F.struct("id", "key", "start_n")).alias("first"), F.count(F.lit(1)).alias("times"))
         .where("times > 1")
-        .select("hash", F.col("first.key").alias("first_key"), F.col("first.n").alias("first_n"))
-    )
-    matches = marks.join(first, "hash").where("key <> first_key OR n <> first_n").select("key", "n", "first_key", "first_n")
-    documents = write_table(
-        lines.groupBy("key")
-        .agg(F.array_sort(F.collect_list(F.struct("n", "hash", "start", "words"))).alias("lines"))
-        .select("key", F.col("lines.hash").alias("hashes"), F.col("lines.start").alias("starts"), F.col("lines.words").alias("words")),
-        "line_lists",
-    )
-    firsts = documents.select(F.col("key").alias("first_key"), F.col("hashes").alias("first_hashes"))
-    runs = (
-        matches.join(documents, "key")
-        .join(firsts, "first_key")
-        .withColumns({"before": equal_lines(-1), "after": equal_lines(1)})
-        .withColumns({"start_n": F.col("n") - F.col("before"), "end_n": F.col("n") + F.col("after")})
-        # Within one document a run may meet the place it is a copy of.
-        .withColumn("run_words", F.expr("starts[end_n - 1] + words[end_n - 1] - starts[start_n - 1]"))
+        .select("hash", "first")
     )
+    repeated = found.join(first, "hash").where("key <> first.key OR start_n <> first.start_n")
+    earlier = Window.partitionBy("key").orderBy("start_n", "end_n").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        runs.where(F.col("run_words") >= RUN_WORDS)
-        .select(
-            "key", "start_n", "end_n", F.col("run_words").alias("words"), "first_key",
-            (F.col("first_n") - F.col("before")).alias("first_n"),
-        )
-        .distinct()
+        repeated.select("key", "start_n", "end_n")
+        .withColumn("covered", F.coalesce(F.max("end_n").over(earlier), F.lit(0)))
+        .select("key", F.greatest("start_n", F.col("covered") + 1).alias("start_n"), "end_n")
+        .where("start_n <= end_n")
     )
 
 
@@ -109,16 +99,15 @@ def drop_repeated_runs(docs: DataFrame) -> DataFrame:
 
     A run is cut if it has at least 50 words in whole lines and occurs earlier
     in its document or in one with a smaller ``doc_id``; rows without one come
-    last.  Its first occurrence stays.  Fewer than 50 words at the ends of a run
-    may stay too, if its parts first occur in different places.  Lines that differ only in white space
+    last.  Its first occurrence stays.  Lines that differ only in white space
     are equal, and blank lines between others neither count nor go.  Null and
     empty texts stay as they are, and rows with equal ``doc_id`` and ``text``
     count as one.
     """
     lines = hashed_lines(docs)
-    runs = repeated_runs(lines).select("key", F.explode(F.sequence("start_n", "end_n")).alias("n")).distinct()
+    runs = repeated_runs(lines).select("key", F.explode(F.sequence("start_n", "end_n")).alias("n"))
     dropped = (
-        lines.join(runs.withColumn("n", F.col("n").cast("int")), ["key", "n"])
+        lines.join(runs, ["key", "n"])
         .groupBy("key")
         .agg(F.collect_list("line_no").alias("_numbers"), F.sum("words").alias("_words"))
     )

@@ -44,10 +44,7 @@ def test_matches_brute_force(spark):
     assert len(rows) == len(texts)
     expected = brute_force(texts)
     for r in rows:
-        # The place that has a passage first may lack what stands beside it here.
-        left = set(r.text.split("\n")) - set(expected[r.doc_id].split("\n"))
-        assert sum(len(line.split()) for line in left) < RUN_WORDS
-        assert set(expected[r.doc_id].split("\n")) <= set(r.text.split("\n"))
+        assert r.text == expected[r.doc_id]
         assert len(texts[r.doc_id].split()) - len(r.text.split()) == r.dropped_words
 
 
@@ -60,6 +57,25 @@ def test_repeats_within_a_document(spark):
     assert (row.dropped_lines, row.dropped_words) == (5, 60)
 
 
+def test_lines_that_occurred_before_by_themselves(spark):
+    rng = random.Random(4)
+    passage = lines(rng, 6)
+    texts = {i: "\n".join([*lines(rng, 1), line, *lines(rng, 1)]) for i, line in enumerate(passage)}
+    texts |= {i: "\n".join([*lines(rng, 2), *passage, f"end {i}"]) for i in (10, 11, 12)}
+    rows = drop_repeated_runs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == brute_force(texts)
+    assert {r.doc_id: r.dropped_lines for r in rows if r.dropped_lines} == {11: 6, 12: 6}
+
+
+def test_lines_of_any_length(spark):
+    rng = random.Random(5)
+    pool = [" ".join(f"w{i}" for _ in range(rng.choice((1, 1, 3, 20, 30, 49, 50, 70)))) for i in range(12)]
+    texts = {i: "\n".join(rng.choices(pool, k=rng.randint(1, 25))) for i in range(40)}
+    texts[40] = "\n".join(["again"] * 130)
+    rows = drop_repeated_runs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == brute_force(texts)
+
+
 def test_short_repeats_stay(spark):
     text = "\n".join(lines(random.Random(1), 4))
     rows = drop_repeated_runs(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).collect()
