@@ -25,6 +25,8 @@ from tallyloom.llm.common import flat_map_rows, kept_by_worker, text_bytes
 
 CACHED_STRETCHES = 400_000
 LATIN_UNTIL = 0x250
+# First bytes, in UTF-8, of the marks that can become one character with a letter from A to Z.
+MARKS = (b"\xcc", b"\xcd")
 
 
 class StretchCache(dict):
@@ -49,6 +51,10 @@ class StretchCache(dict):
         return ids
 
 
+def has_marks(text: bytes) -> bool:
+    return any(mark in text for mark in MARKS)
+
+
 def pack_ids(ids) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
     packed = array("I", ids)
@@ -103,6 +109,11 @@ class Encoder:
         if self.folds_case:
             lower = text.lower()
             if not any(token in lower for token in self.added):
+                if has_marks(text):
+                    # The tokenizer joins marks to letters before it folds case, and
+                    # some letters have a form with the mark in lower case only.
+                    stretches = [s if has_marks(s) else s.lower() for s in text.split()]
+                    return b"".join(map(self.cache.__getitem__, stretches))
                 text = lower
         return b"".join(map(self.cache.__getitem__, text.split()))
 

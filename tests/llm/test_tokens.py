@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyloom.llm import simple8b
-from tallyloom.llm.bpe import encode_and_decode, merge_symbols, pack_ids
+from tallyloom.llm.bpe import MergeQueueEncoder, encode_and_decode, merge_symbols, pack_ids
 from tallyloom.llm.common import tokenizer_file
 from tallyloom.llm.token_files import token_file_documents, write_token_files
 from tests.llm.rows import empty_documents, odd_documents
@@ -27,6 +27,14 @@ def test_encodes_and_decodes_like_the_library(spark, specification):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_capitals_with_marks_encode_like_the_library(specification):
+    tokenizer = Tokenizer.from_str(specification)
+    encoder = MergeQueueEncoder(specification)
+    names = ["H\u0331amza", "J\u030c", "T\u0308", "W\u030a", "Y\u030a", "J\u0327\u030ca", "I\u0307", "E\u0301", "h\u0331"]
+    for text in [*names, "The Name H\u0331amza, and J\u030c.", "\u0331H \u0331"]:
+        assert encoder.encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids), text
+
+
 def test_merges_skip_stale_pairs():
     # a=0 b=1 c=2; "bc" comes before "ab", so the queued "ab" is stale by then.
     merges = {(1, 2): (0, 12), (0, 1): (1, 10), (0, 12): (2, 99)}
