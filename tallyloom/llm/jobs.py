@@ -40,8 +40,8 @@ def deduplicate_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources by weight takes."""
-    return mixing.words_taken(read_table(spark, data_dir, "documents"))
+    """How many words of each document a mix of all sources by weight takes, and into which shards."""
+    return mixing.words_taken(read_table(spark, data_dir, "documents"), by_shard=True)
 
 
 def package_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,21 +143,29 @@ def mix_sources(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     return slots.join(block_pieces(sizes, sources), ["source_no", "block"]).drop("block")
 
 
-def words_taken(docs: DataFrame) -> DataFrame:
+def words_taken(docs: DataFrame, by_shard: bool = False) -> DataFrame:
     """``doc_id, size, source_size, target, taken`` for every row of ``docs``.
 
-    ``size`` counts its words, ``taken`` those in the mix.  Documents without
+    ``size`` counts its words, ``taken`` those in the mix.  ``by_shard`` adds
+    ``shards``, a list of the shards they go to with the ``words`` each gets.  Documents without
     words, or without text, take no part; a null source is a source of its
     own; repeated rows are documents of their own; further columns are left
     out.
     """
     sizes = measure(docs)
     sources = write_table(source_targets(sizes), "source_targets")
-    taken = mix_sources(sizes, sources).groupBy("row").agg(F.sum("n_words").alias("taken"))
+    mix = mix_sources(sizes, sources)
+    if by_shard:
+        part = F.struct("shard", F.col("n_words").alias("words"))
+        each = mix.repartition("row").groupBy("row", "shard").agg(F.sum("n_words").alias("n_words"))
+        taken = each.groupBy("row").agg(F.sum("n_words").alias("taken"), F.array_sort(F.collect_list(part)).alias("shards"))
+    else:
+        taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    shards = [F.coalesce("shards", F.expr("array()")).alias("shards")] if by_shard else []
     return (
         sizes.join(taken, "row", "left")
         .join(sources, sizes["source"].eqNullSafe(sources["source"]))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), *shards)
     )
 
 

@@ -2,8 +2,9 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyloom.llm import mixing
+from tallyloom.llm import jobs, mixing
 from tests.llm.rows import empty_documents, odd_documents
 
 
@@ -74,6 +75,20 @@ def test_shards_vary_about_their_share(spark):
     assert len(set(counts)) > len(total)
 
 
+def test_words_taken_by_shard(spark, scratch_dir):
+    docs = spark.createDataFrame([(i, "w " * 9000, "ab"[i % 2]) for i in range(400)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = jobs.mix_documents(spark, scratch_dir).collect()
+    assert all(r.taken == sum(s.words for s in r.shards) for r in rows)
+    sizes = mixing.measure(docs)
+    mix = mixing.mix_sources(sizes, mixing.source_targets(sizes))
+    expected = {r.shard: r.words for r in mix.groupBy("shard").agg(F.sum("n_words").alias("words")).collect()}
+    got = Counter()
+    for r in rows:
+        got.update({s.shard: s.words for s in r.shards})
+    assert len(got) > 1 and got == expected
+
+
 def test_no_words_at_all(spark):
     assert mixing.words_taken(empty_documents(spark)).collect() == []
     blank = spark.createDataFrame([(1, None, None), (2, " ", "a")], "doc_id long, text string, source string")
