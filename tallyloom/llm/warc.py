@@ -1,8 +1,9 @@
 """Web pages as WARC records in ZIP packages, written and read by Spark tasks.
 
-A package holds two stored members: ``archive/data.warc.gz``, with each record
-compressed on its own, and ``indexes/index.cdxj``, with a line for each record
-that tells its place.  Readers find both through the central directory and read
+A package written here holds two stored members: ``archive/data.warc.gz``, with
+each record compressed on its own, and ``indexes/index.cdxj``, with a line for
+each record that tells its place.  Readers take any number of members below
+``archive/`` and ``indexes/``, find them through the central directory and read
 records in place, several tasks sharing a large package.
 """
 
@@ -12,6 +13,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -25,7 +27,8 @@ from tallyloom.llm import zip_ranges
 from tallyloom.llm.common import as_batch, flat_map_rows, text_bytes, write_table
 from tallyloom.session import arrow_uri, fresh_dir
 
-ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+ARCHIVE, INDEX = ARCHIVES + "data.warc.gz", INDEXES + "index.cdxj"
 PACKAGE_BYTES = 256 << 20
 RANGE_BYTES = 4 << 20
 RANGES_PER_TASK = 4
@@ -38,8 +41,9 @@ def page_urn(page_id: int | None) -> str:
 
 
 def page_of_urn(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page's id; null for records that were named in another way."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(found[1]) if found else None
 
 
 def payload_digest(payload: bytes) -> str:
@@ -167,18 +171,40 @@ def write_packages(
     return write_table(records.mapInArrow(write, "uri string, records long"), "package_list")
 
 
-def whole_records(index: bytes, start: int) -> Iterator[tuple[int, list[int]]]:
-    """Offset and record lengths of stretches of neighbouring records; ``start`` is that of the archive."""
-    at, end, lengths = start, start, []
-    for line in index.splitlines():
-        place = json.loads(line[line.index(b" {") :])
-        begin = start + place["offset"]
+def indexed_places(index: bytes) -> Iterator[tuple[str, int, int]]:
+    """``filename, offset, length`` of each record in an index, which may be compressed."""
+    for line in (gzip.decompress(index) if index.startswith(b"\x1f\x8b") else index).splitlines():
+        if line.strip() and not line.startswith(b"!"):  # lines with "!" describe the index itself
+            place = json.loads(line[line.index(b" {") :])
+            yield place["filename"], int(place["offset"]), int(place["length"])
+
+
+def record_places(source) -> dict[int, int]:
+    """Length by offset in the package of every record that its indexes list."""
+    found = {m.name: m for m in zip_ranges.members(source)}
+    starts, places = {}, {}
+    for name, member in found.items():
+        # Files named .idx list the parts of a compressed index, not records.
+        if not name.startswith(INDEXES) or name.endswith(("/", ".idx")):
+            continue
+        for filename, offset, length in indexed_places(source.read_at(member.size, zip_ranges.data_offset(source, member))):
+            if filename not in starts:
+                archive = found[filename if filename.startswith(ARCHIVES) else ARCHIVES + filename]
+                starts[filename] = zip_ranges.data_offset(source, archive)
+            places[starts[filename] + offset] = length
+    return places
+
+
+def whole_records(places: dict[int, int]) -> Iterator[tuple[int, list[int]]]:
+    """Offset and record lengths of stretches of neighbouring records."""
+    at, end, lengths = 0, 0, []
+    for begin, length in sorted(places.items()):
         if lengths and (begin != end or end - at >= RANGE_BYTES):
             yield at, lengths
             lengths = []
         at = at if lengths else begin
-        end = begin + place["length"]
-        lengths.append(place["length"])
+        end = begin + length
+        lengths.append(length)
     if lengths:
         yield at, lengths
 
@@ -192,10 +218,8 @@ def record_ranges(packages: DataFrame) -> DataFrame:
         def locate(uri: str):
             filesystem, path = fs.FileSystem.from_uri(uri)
             with filesystem.open_input_file(path) as source:
-                found = {m.name: m for m in zip_ranges.members(source)}
-                start = zip_ranges.data_offset(source, found[ARCHIVE])
-                index = source.read_at(found[INDEX].size, zip_ranges.data_offset(source, found[INDEX]))
-            for at, lengths in whole_records(index, start):
+                places = record_places(source)
+            for at, lengths in whole_records(places):
                 yield uri, at, lengths
 
         return locate

@@ -1,6 +1,8 @@
 import base64
+import gzip
 import hashlib
 import io
+import json
 import zipfile
 from collections import defaultdict
 
@@ -50,6 +52,30 @@ def test_many_small_packages(spark):
     assert sorted(r.page_id for r in warc.read_packages(packages).collect()) == list(range(40))
 
 
+def test_packages_with_several_archives_and_indexes(spark, scratch_dir):
+    def packed(i):
+        return gzip.compress(warc.record(i, "http://a.example/", b"page %d" % i, None, "2000-01-01T00:00:00Z"))
+
+    def line(name, offset, length):
+        place = {"url": "http://a.example/", "filename": name, "offset": str(offset), "length": str(length)}
+        return f"example,a)/ 20000101000000 {json.dumps(place)}\n"
+
+    first, second, third = map(packed, (1, 2, 3))
+    foreign = gzip.compress(gzip.decompress(packed(4)).replace(b"<urn:page:4>", b"<urn:uuid:4>"))
+    with zipfile.ZipFile(f"{scratch_dir}/other.wacz", "w") as z:
+        z.writestr("archive/", b"")
+        z.writestr("archive/one.warc.gz", first + second)
+        z.writestr("archive/two.warc.gz", third + foreign)
+        plain = line("one.warc.gz", len(first), len(second)) + line("one.warc.gz", 0, len(first))
+        z.writestr("indexes/one.cdxj", plain)
+        z.writestr("indexes/index.idx", '!meta 0 {"format": "cdxj-gzip-1.0"}\n')
+        more = line("archive/two.warc.gz", 0, len(third)) + line("two.warc.gz", len(third), len(foreign))
+        z.writestr("indexes/two.cdx.gz", gzip.compress(more.encode()))
+    packages = spark.createDataFrame([(f"file://{scratch_dir}/other.wacz",)], "uri string")
+    got = {(r.page_id, bytes(r.payload)) for r in warc.read_packages(packages).collect()}
+    assert got == {(1, b"page 1"), (2, b"page 2"), (3, b"page 3"), (None, b"page 4")}
+
+
 def test_no_pages(spark):
     assert warc.read_packages(warc.write_packages(made_up_pages(spark).limit(0))).collect() == []
 
