@@ -17,8 +17,8 @@ from tallyloom.session import fresh_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD_CHAR = r"[^\x20\x09-\x0D]"
 
-# A filter has at most 65,536 words of 64 bits, whatever goes into it.
-FILTER_BITS = 1 << 22
+# A filter of members has eight to sixteen bits for each, but at least and at most so many.
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 22, 1 << 27
 
 MAX_BATCH_BYTES = 8 << 20
 MAX_BATCH_ROWS = 4096
@@ -38,11 +38,16 @@ def write_table(df: DataFrame, purpose: str) -> DataFrame:
 def mark_members(df: DataFrame, members: DataFrame, columns: Sequence[str], mark: str) -> DataFrame:
     """Add the boolean ``mark``: true where ``members`` has a row with the same ``columns``.
 
-    It can be true for other rows too, and is more often the more members
-    there are.  The members travel as a bitmap of fixed size, so the rows of
-    ``df`` stay where they are.
+    The members travel as a bitmap, so the rows of ``df`` stay where they are;
+    about one in ten other rows is marked too.  The bitmap grows with the members,
+    which are counted first.  If there are too many for it, an ordinary join marks
+    the rows exactly.
     """
-    bit = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    bits = max(LEAST_FILTER_BITS, 1 << (8 * members.count()).bit_length())
+    if bits > MOST_FILTER_BITS:
+        marked = members.select(*columns).distinct().withColumn(mark, F.lit(True))
+        return df.join(marked, list(columns), "left").withColumn(mark, F.coalesce(mark, F.lit(False)))
+    bit = F.pmod(F.xxhash64(*columns), F.lit(bits))
     word, place = F.expr("_bit div 64"), F.expr("int(_bit % 64)")
     bitmap = (
         members.select(bit.alias("_bit"))
@@ -66,6 +71,11 @@ def text_bytes(column: str = "text") -> Column:
 _kept: dict = {}
 
 
+def forget_kept() -> None:
+    """Free what this Python worker keeps for another operator."""
+    _kept.clear()
+
+
 def kept_by_worker(key, make: Callable):
     """What ``make()`` returned for ``key`` in an earlier task of this Python worker, or a new one.
 

@@ -8,13 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, exact_dedup, mixing, near_dedup, nearest, repeated_lines, sharding, token_files, toxicity, warc
+from tallyloom.llm import (
+    bpe, exact_dedup, fill_in_middle, jaccard_join, merkle, mixing, near_dedup, nearest, repeated_lines, sharding,
+    token_files, toxicity, warc,
+)
 from tallyloom.llm.common import tokenizer_file
 from tallyloom.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 QUERY_STEP = 20
+ALTERED_SHARE = 7
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +91,37 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def reorder_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was cut and reordered for learning to fill gaps, with a check that it can be restored."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document belongs to the dataset, by its Merkle proof.
+
+    For about one document in seven the check gets a wrong ``n_chars``, which it must notice.
+    """
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % ALTERED_SHARE == 0
+    fields = [F.col(name) + 1 if name == "n_chars" else F.col(name) for name in merkle.LEAF_FIELDS]
+    claimed = F.when(altered, merkle.leaf_digest(*fields))
+    siblings = F.transform("proof", lambda step: F.concat_ws("", step["left"], step["right"]))
+    return (
+        merkle.document_proofs(read_table(spark, data_dir, "documents"), claimed)
+        .withColumn("folded_root", merkle.folded(F.col("claimed"), F.col("proof")))
+        .select(
+            "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+            "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+        )
+    )
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents connected by sharing 80 per cent of their shingles, without a miss."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))

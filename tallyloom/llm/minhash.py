@@ -22,6 +22,8 @@ _numbers = np.random.default_rng(20)
 WORD_FACTORS = _numbers.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS = (_numbers.integers(0, 2**31, LONG_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 SHIFTS = _numbers.integers(0, 2**32, LONG_VALUES, dtype=np.uint32)[:, None]
+# So many shingles at once, to bound memory for long texts.
+SLICE = 4096
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,7 +46,10 @@ def shingles(text: bytes) -> np.ndarray:
 def signature(hashes: np.ndarray, values: int = VALUES) -> bytes:
     """The MinHash signature of a non-empty set."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    least = (short * FACTORS[:values] + SHIFTS[:values]).min(axis=1)
+    least = np.full(values, 2**32 - 1, np.uint32)
+    for start in range(0, len(short), SLICE):
+        part = short[start : start + SLICE] * FACTORS[:values] + SHIFTS[:values]
+        np.minimum(least, part.min(axis=1), out=least)
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 

@@ -21,12 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tallyloom.llm import minhash
-from tallyloom.llm.common import flat_map_rows, mark_members, text_bytes, write_table
-from tallyloom.llm.components import connected_components
-from tallyloom.operators.ranking import top_k_per_group
+from tallyloom.llm.common import flat_map_rows, forget_kept, mark_members, text_bytes, write_table
+from tallyloom.llm.components import as_pairs, linked_components
 
 SIMILARITY = 75  # per cent of the union
-ROWS_PER_PART = 4096
 HASH_BYTES = 5
 
 
@@ -34,6 +32,8 @@ def describe(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, digest, signature`` of each row; the last two are null for empty sets."""
 
     def make():
+        forget_kept()
+
         def row(doc_id, text):
             hashes = minhash.shingles(text)
             if len(hashes):
@@ -126,78 +126,15 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def pairs_between_components(
-    shared: DataFrame, components: DataFrame, signatures: DataFrame, closest_only: bool
-) -> DataFrame:
-    """``a, b``: documents that share a key but no component, and have similar signatures.
+def similar_signatures(closest_only: bool, rows: pa.Table, borders: list[int]) -> pa.RecordBatch:
+    """Pairs of an outside row and another row of its group in another component, with similar signatures.
 
-    With ``closest_only``, each document comes with its closest partner per key,
-    for one key of each chunk.  Otherwise each pair comes once.
-    Within a key, only documents outside the leader's component are compared
-    with the others; a key whose documents are all connected costs nothing.
-    Keys with many documents are compared in parts.
-    """
-    if closest_only:
-        shared = shared.where(F.shiftright("key", minhash.KEY_POSITION_BIT) % minhash.CHUNK == 0)
-    members = shared.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    mixed = (
-        members.groupBy("key")
-        .agg(
-            F.min("component_id").alias("first"),
-            F.max("component_id").alias("last"),
-            F.max(F.when(F.col("id") == F.col("leader"), F.col("component_id"))).alias("home"),
-            F.expr(f"int(count(*) div {ROWS_PER_PART}) + 1").alias("parts"),
-        )
-        .where("first < last")
-        .select("key", "home", "parts")
-    )
-    rows = write_table(
-        members.select("key", "id", "component_id").join(mixed, "key").join(signatures.select("id", "signature"), "id"),
-        "mixed_keys",
-    ).withColumn("part", F.expr("int(pmod(xxhash64(id), parts))"))
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    outside = rows.where("component_id <> home").withColumns({"row": F.col("part"), "outside": F.lit(True)})
-    all_rows = rows.withColumns({"column": F.col("part"), "outside": F.lit(False)})
-    order = ["key", "row", "column"]
-    compare = partial(compare_groups, closest_only)
-    columns = [*order, "outside", "id", "component_id", "home", "signature"]
-    return (
-        outside.withColumn("column", every)
-        .select(columns)
-        .union(all_rows.withColumn("row", every).select(columns))
-        .repartition(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(compare, "a long, b long")
-        .distinct()
-    )
-
-
-def compare_groups(closest_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare signatures within each run of rows with equal first three columns.
-
-    There are many small groups, too many to call Python for each.
-    """
-    waiting = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        waiting = table if waiting is None else pa.concat_tables([waiting, table])
-        groups = np.stack([waiting.column(k).to_numpy() for k in range(3)])
-        starts = np.flatnonzero((groups[:, 1:] != groups[:, :-1]).any(axis=0)) + 1
-        if len(starts):
-            yield similar_signatures(waiting.slice(0, starts[-1]), [0, *starts], closest_only)
-            waiting = waiting.slice(starts[-1])
-    if waiting is not None:
-        yield similar_signatures(waiting, [0, len(waiting)], closest_only)
-
-
-def similar_signatures(rows: pa.Table, borders: list[int], closest_only: bool) -> pa.RecordBatch:
-    """Pairs of an outside row and another row of its group in another component.
-
-    A pair that shares several keys is given under the first only, and of two
+    With ``closest_only``, each outside row brings its closest partner.  Otherwise
+    a pair that shares several keys is given under the first only, and of two
     outside rows only the one with the larger id brings the other.
     """
-    key, outside, ids, components, homes = (rows.column(k).to_numpy() for k in (0, 3, 4, 5, 6))
-    signatures = as_signatures(rows.column(7))
+    key, outside, ids, components, homes = (rows[c].to_numpy() for c in ("key", "outside", "id", "component_id", "home"))
+    signatures = as_signatures(rows["signature"])
     most = minhash.allowed_differences(signatures.shape[1], SIMILARITY / 100)
     keys = None if closest_only else minhash.chunk_keys(signatures[:, : minhash.VALUES])
     found = []
@@ -218,8 +155,7 @@ def similar_signatures(rows: pa.Table, borders: list[int], closest_only: bool) -
                 close = elsewhere[differences <= most]
                 close = close[keys[i, (keys[close] == keys[i]).argmax(axis=1)] == key[i]]
             found += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in close]
-    pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    return as_pairs(found)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -241,18 +177,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "distinct_sets",
     )
     shared = shared_keys(sets)
-    hashes = full_sets(docs, shared.select("id"))
-    # First each document with the leader it shares most keys with.
-    leaders = shared.where("id <> leader").groupBy("id", "leader").count()
-    first = top_k_per_group(leaders, ["id"], [F.desc("count"), F.col("leader")], 1)
-    links = confirmed(first.select(F.col("id").alias("a"), F.col("leader").alias("b")), hashes)
-    components = connected_components(links)
-    # Then each with its closest partner elsewhere, which leaves few documents
-    # outside large groups, and at last every pair that could still be a link.
-    for signatures, closest_only in ((sets, True), (hashes, False)):
-        pairs = pairs_between_components(shared, components, signatures, closest_only)
-        links = links.union(confirmed(write_table(pairs, "candidate_pairs"), hashes))
-        components = connected_components(links)
+    hashes = full_sets(docs, shared.select("id").distinct())
+    # One key of each chunk is enough to find close partners.
+    main_keys = shared.where(F.shiftright("key", minhash.KEY_POSITION_BIT) % minhash.CHUNK == 0)
+    rounds = [
+        (main_keys, sets.select("id", "signature"), partial(similar_signatures, True)),
+        (shared, hashes.select("id", "signature"), partial(similar_signatures, False)),
+    ]
+    components = linked_components(shared, rounds, lambda pairs: confirmed(pairs, hashes))
     classes = (
         sets.join(components, "id", "left")
         .withColumn("component_id", F.coalesce("component_id", "id"))
