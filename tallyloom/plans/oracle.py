@@ -37,6 +37,8 @@ def oracle_queries() -> dict[str, str]:
         "intermediary_counts_for_pairs": s.PAIR_INTERMEDIARIES_SQL,
         "subtree_payroll": s.SUBTREE_PAYROLL_SQL,
         "org_level_payroll": s.ORG_LEVEL_PAYROLL_SQL,
+        "department_salary_trend": s.DEPARTMENT_SALARY_TREND_SQL,
+        "payroll_restatement_report": s.PAYROLL_RESTATEMENT_SQL,
         "weather_lines_parse": w.TYPED_READINGS_SQL,
         "weather_lines_quarantine": w.WEATHER_QUARANTINE_SQL,
         "yearly_min_temperature_job": w.YEARLY_ACCEPTED_MINIMUM_SQL,

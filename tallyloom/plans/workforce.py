@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators import distances, hierarchy, workforce
+from tallyloom.operators import distances, hierarchy, payroll_history, workforce
 from tallyloom.operators.tables import merge_history, upsert_latest
 from tallyloom.session import fresh_dir, shared_dir
 from tallyloom.sources.departments import current_departments, parse_department_lines
@@ -272,6 +272,41 @@ def managers_outearned_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.managers_outearned(employees(spark, data_dir, "mgr", "sal"))
 
 
+# Payroll over time, from dated employee records
+
+
+def staff_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of employee records; copies of a line are kept."""
+    lines = read_table(spark, data_dir, "staff_revisions").select("path", "line_no", "effective_on", "line")
+    return parse_staff_lines(lines, "effective_on", dedupe=False).where("empno IS NOT NULL AND effective_on IS NOT NULL")
+
+
+def department_salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and payroll of each department name at every year-end, with the change of the year."""
+    versions = staff_versions(spark, data_dir)
+    last_year = payroll_history.last_effective_year(versions)
+    records = payroll_history.records_by_year(versions, F.year("effective_on"), last_year)
+    return payroll_history.salary_trend(payroll_history.yearly_payroll(records, departments(spark, data_dir)))
+
+
+def payroll_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's payroll per department name as first known at year-end and as known now.
+
+    The difference comes from records that were delivered in later years.
+    """
+    versions = staff_versions(spark, data_dir)
+    last_year = payroll_history.last_effective_year(versions)
+    effective, delivered = F.year("effective_on"), payroll_history.delivery_year(F.col("path"))
+    first_known = F.when(delivered.isNotNull(), F.greatest(effective, delivered))
+    first, current = (
+        payroll_history.yearly_payroll(
+            payroll_history.records_by_year(versions, known_from, last_year), departments(spark, data_dir)
+        )
+        for known_from in (first_known, effective)
+    )
+    return payroll_history.restatement(first, current)
+
+
 # Reporting hierarchy
 
 

@@ -218,3 +218,43 @@ ORG_LEVEL_PAYROLL_SQL = f"WITH RECURSIVE {_CHAIN_CTES}\n" + """
 SELECT c.depth, count(*) AS employees, count(e.sal) AS salaried, CAST(sum(e.sal) AS BIGINT) AS total_sal,
   CAST(CASE WHEN count(e.sal) > 0 THEN sum(e.sal) // count(e.sal) END AS BIGINT) AS avg_sal
 FROM chains c JOIN employees e USING (empno) WHERE NOT c.cyclic GROUP BY c.depth"""
+
+# Every employee's record at every year-end, looked up one by one.
+YEAR_END_CTES = f"""
+WITH {STAFF_CTES.replace("staff_lines", "staff_revisions")},
+{DEPT_CTES},
+versions AS (
+  SELECT DISTINCT p.*, r.effective_on, TRY_CAST(regexp_extract(path, '([0-9]{{4}})[.]csv$', 1) AS INT) AS delivered
+  FROM staff_parsed p JOIN staff_revisions r USING (path, line_no)
+  WHERE empno IS NOT NULL AND r.effective_on IS NOT NULL
+),
+years AS (
+  SELECT CAST(unnest(generate_series(min(year(effective_on)), max(year(effective_on)))) AS INT) AS year FROM versions
+),
+known AS (SELECT y.year, v.* FROM years y JOIN versions v ON year(v.effective_on) <= y.year),
+current_records AS (
+  SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY year, empno ORDER BY effective_on DESC, path DESC, line_no DESC) = 1
+),
+first_records AS (
+  SELECT * FROM known WHERE delivered <= year
+  QUALIFY row_number() OVER (PARTITION BY year, empno ORDER BY effective_on DESC, path DESC, line_no DESC) = 1
+),
+current_payroll AS (
+  SELECT year, dname, count(*) AS headcount, CAST(sum(sal) AS BIGINT) AS total_sal
+  FROM current_records JOIN departments USING (deptno) WHERE sal IS NOT NULL GROUP BY year, dname
+),
+first_payroll AS (
+  SELECT year, dname, count(*) AS headcount, CAST(sum(sal) AS BIGINT) AS total_sal
+  FROM first_records JOIN departments USING (deptno) WHERE sal IS NOT NULL GROUP BY year, dname
+)
+"""
+
+DEPARTMENT_SALARY_TREND_SQL = YEAR_END_CTES + """
+SELECT c.year, c.dname, c.headcount, c.total_sal, c.total_sal - b.total_sal AS change
+FROM current_payroll c LEFT JOIN current_payroll b ON b.year = c.year - 1 AND b.dname IS NOT DISTINCT FROM c.dname"""
+
+PAYROLL_RESTATEMENT_SQL = YEAR_END_CTES + """
+SELECT coalesce(f.year, c.year) AS year, coalesce(f.dname, c.dname) AS dname,
+  coalesce(f.headcount, 0), coalesce(f.total_sal, 0), coalesce(c.headcount, 0), coalesce(c.total_sal, 0),
+  coalesce(c.total_sal, 0) - coalesce(f.total_sal, 0) AS restated
+FROM first_payroll f FULL JOIN current_payroll c ON f.year = c.year AND f.dname IS NOT DISTINCT FROM c.dname"""

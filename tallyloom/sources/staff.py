@@ -28,8 +28,8 @@ def non_blank(lines: DataFrame, column: str = "line") -> DataFrame:
     return lines.where(trim_padding(F.col(column)) != F.lit(""))
 
 
-def _trimmed_fields(rows: DataFrame) -> DataFrame:
-    """``path, line_no, line, _n`` and the eight trimmed fields ``_f0`` .. ``_f7``.
+def _trimmed_fields(rows: DataFrame, *keep: str) -> DataFrame:
+    """``path, line_no, line, _n``, the eight trimmed fields ``_f0`` .. ``_f7``, and columns to ``keep``.
 
     Splitting and trimming once in their own projection lets every later
     test of a field reuse it instead of re-splitting the line.
@@ -39,23 +39,25 @@ def _trimmed_fields(rows: DataFrame) -> DataFrame:
         "path",
         "line_no",
         "line",
+        *keep,
         F.size(parts).alias("_n"),
         *[field(parts, i).alias(f"_f{i}") for i in range(len(STAFF_FIELDS))],
     )
 
 
-def parse_staff_lines(lines: DataFrame, *, dedupe: bool = True) -> DataFrame:
+def parse_staff_lines(lines: DataFrame, *keep: str, dedupe: bool = True) -> DataFrame:
     """Typed employee rows, one per ``(path, line_no)`` of a non-blank line.
 
     With ``dedupe=False`` re-delivered copies are kept; callers that pick one
     row per key afterwards (such as :func:`latest_employees`) skip the extra
-    shuffle that way.
+    shuffle that way.  Columns of ``lines`` to ``keep`` come first.
     """
     rows = non_blank(lines)
     if dedupe:
         rows = distinct_lines(rows)
     f = [F.col(f"_f{i}") for i in range(len(STAFF_FIELDS))]
-    return _trimmed_fields(rows).select(
+    return _trimmed_fields(rows, *keep).select(
+        *keep,
         "path",
         "line_no",
         strict_integer(f[0]).alias("empno"),
