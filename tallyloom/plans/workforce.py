@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators import distances, hierarchy, payroll_history, workforce
+from tallyloom.operators import ancestors, distances, hierarchy, payroll_history, workforce
 from tallyloom.operators.tables import merge_history, upsert_latest
 from tallyloom.session import fresh_dir, shared_dir
 from tallyloom.sources.departments import current_departments, parse_department_lines
@@ -350,7 +350,12 @@ def org_level_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 def intermediary_counts_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intermediaries for every requested pair of ``contact_pairs``."""
     pairs = read_table(spark, data_dir, "contact_pairs").select("pair_id", "emp_a", "emp_b")
-    return hierarchy.intermediary_counts_for_pairs(chains(spark, data_dir), pairs)
+    return ancestors.intermediary_counts(ancestors.reporting_lines(employees(spark, data_dir, "mgr")), pairs)
+
+
+def message_relay_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs of colleagues need each employee to relay their messages, to find bottlenecks."""
+    return ancestors.relay_load(ancestors.reporting_lines(employees(spark, data_dir, "mgr")))
 
 
 def intermediary_count_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
