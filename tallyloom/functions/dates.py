@@ -1,4 +1,4 @@
-"""Lenient day-month-year date reading for hire dates such as ``05-3月-79``."""
+"""Lenient day-month-year dates such as ``05-3月-79``, and calendar days in UTC."""
 
 from __future__ import annotations
 
@@ -31,3 +31,8 @@ def lenient_hire_date(text: Column, century_start: int = 1950) -> Column:
         matched,
         F.date_add(F.add_months(first_of_year, month - F.lit(1)), day - F.lit(1)),
     )
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))

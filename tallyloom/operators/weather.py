@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import utc_day
 from tallyloom.functions.fields import truncating_div
 from tallyloom.sources.weather import is_accepted
 
@@ -191,7 +192,7 @@ def monthly_anomalies(readings: DataFrame) -> DataFrame:
     calendar month over all years.  Months are those of the UTC observation
     time; normals are added up from the months, so readings are grouped once.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("observed_at") / 86_400).cast("int"))
+    day = utc_day(F.col("observed_at"))
     months = (
         accepted_readings(readings)
         .where(F.col("observed_at").isNotNull())
@@ -208,35 +209,41 @@ def monthly_anomalies(readings: DataFrame) -> DataFrame:
     )
 
 
-def longest_gaps(readings: DataFrame) -> DataFrame:
-    """``station, year, observations, gap_start, gap_end, gap_minutes``.
+def following_times(readings: DataFrame) -> DataFrame:
+    """``station, year, observed_at, next_at``: distinct observation times, each with the station's next.
 
-    A gap runs to the station's next observation time, even across years, and
-    belongs to the year it starts in; of equal gaps the earliest counts.  Each
-    year of a station is ordered by itself, and only its first time is carried
-    to the year before.
+    Each UTC year of a station is ordered by itself, and only its first time is
+    carried to the year before.
     """
     times = (
         readings.where(F.col("station").isNotNull() & F.col("observed_at").isNotNull())
         .select("station", "observed_at")
         .distinct()
-        .withColumn("year", F.year("observed_at"))
+        .withColumn("year", F.year(utc_day(F.col("observed_at"))))
     )
     years = times.groupBy("station", "year").agg(F.min("observed_at").alias("first"))
     following = F.lead("first").over(Window.partitionBy("station").orderBy("year"))
     years = years.select("station", "year", following.alias("next_year"))
     in_year = F.lead("observed_at").over(Window.partitionBy("station", "year").orderBy("observed_at"))
-    gaps = (
+    return (
         times.withColumn("in_year", in_year)
         .join(years, ["station", "year"])
-        .withColumn("gap_end", F.coalesce("in_year", "next_year"))
-        .withColumn("seconds", F.unix_seconds("gap_end") - F.unix_seconds("observed_at"))
+        .select("station", "year", "observed_at", F.coalesce("in_year", "next_year").alias("next_at"))
     )
+
+
+def longest_gaps(readings: DataFrame) -> DataFrame:
+    """``station, year, observations, gap_start, gap_end, gap_minutes``.
+
+    A gap runs to the station's next observation time, even across years, and
+    belongs to the UTC year it starts in; of equal gaps the earliest counts.
+    """
+    gaps = following_times(readings).withColumn("seconds", F.unix_seconds("next_at") - F.unix_seconds("observed_at"))
     # Largest number of seconds first, then the earliest start.
     rank = F.when(F.col("seconds").isNotNull(), F.struct("seconds", -F.unix_seconds("observed_at")))
-    longest = F.max_by(F.struct("observed_at", "gap_end", "seconds"), rank)
+    longest = F.max_by(F.struct("observed_at", "next_at", "seconds"), rank)
     return gaps.groupBy("station", "year").agg(F.count(F.lit(1)).alias("observations"), longest.alias("gap")).select(
         "station", "year", "observations",
-        F.col("gap.observed_at").alias("gap_start"), "gap.gap_end",
+        F.col("gap.observed_at").alias("gap_start"), F.col("gap.next_at").alias("gap_end"),
         F.expr("gap.seconds div 60").alias("gap_minutes"),
     )

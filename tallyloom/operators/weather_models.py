@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import utc_day
 from tallyloom.sources.weather import is_accepted
 
 
@@ -29,8 +30,8 @@ def quality_features(readings: DataFrame) -> DataFrame:
     """
     usable = readings.where("temperature IS NOT NULL AND observed_at IS NOT NULL AND station IS NOT NULL").select(
         "path", "line_no", "station", "observed_at", "temperature", "quality",
-        F.month("observed_at").alias("month"),
-        F.hour("observed_at").alias("hour"),
+        F.month(utc_day(F.col("observed_at"))).alias("month"),
+        (F.floor(F.unix_seconds("observed_at") / 3600) % 24).alias("hour"),
         F.when(F.col("quality").isNotNull(), F.when(is_accepted(F.col("quality")), 0.0).otherwise(1.0)).alias("label"),
         (split_bucket("path", "line_no") < HELD_OUT_PERCENT).alias("held_out"),
     )
@@ -94,7 +95,7 @@ def impute_temperatures(readings: DataFrame) -> DataFrame:
     """
     placed = F.col("station").isNotNull() & F.col("observed_at").isNotNull()
     base = readings.where(placed)
-    base = base.withColumn("_t", F.unix_seconds("observed_at")).withColumn("_y", F.year("observed_at"))
+    base = base.withColumn("_t", F.unix_seconds("observed_at")).withColumn("_y", F.year(utc_day(F.col("observed_at"))))
     order = ["_t", "path", "line_no"]
     year = Window.partitionBy("station", "_y")
     before = year.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -110,10 +111,10 @@ def impute_temperatures(readings: DataFrame) -> DataFrame:
     )
     monthly = (
         base.where(reliable)
-        .groupBy("station", F.month("observed_at").alias("_m"))
+        .groupBy("station", F.month(utc_day(F.col("observed_at"))).alias("_m"))
         .agg(F.avg("temperature").alias("_month_mean"))
     )
-    joined = with_neighbours.withColumn("_m", F.month("observed_at")).join(monthly, ["station", "_m"], "left")
+    joined = with_neighbours.withColumn("_m", F.month(utc_day(F.col("observed_at")))).join(monthly, ["station", "_m"], "left")
     span = (F.col("_next_t") - F.col("_prev_t")).cast("double")
     frac = F.when(span > 0, (F.col("_t") - F.col("_prev_t")) / span).otherwise(F.lit(0.5))
     interpolated = F.col("_prev_v") + (F.col("_next_v") - F.col("_prev_v")) * frac

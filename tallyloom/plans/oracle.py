@@ -55,6 +55,9 @@ def oracle_queries() -> dict[str, str]:
         "streaming_yearly_min_temperature": w.YEARLY_ACCEPTED_MINIMUM_SQL,
         "streaming_station_daily_min": w.STATION_DAILY_MINIMUM_SQL,
         "weather_ingest_restartable": w.TYPED_READINGS_SQL,
+        "outage_overlap_report": w.OUTAGE_OVERLAPS_SQL,
+        "station_neighbour_check": w.STATION_NEIGHBOURS_SQL,
+        "live_archive_reconciliation": w.LIVE_ARCHIVE_DIFFERENCES_SQL,
         "word_count_plain": t.PLAIN_WORD_COUNTS_SQL,
         "corpus_line_stats": t.LINE_STATISTICS_SQL,
         "redelivered_line_audit": t.DELIVERY_AUDIT_SQL,

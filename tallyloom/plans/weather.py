@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators import weather
+from tallyloom.operators import period_summaries, station_network, weather
+from tallyloom.operators.differences import differing_rows
 from tallyloom.operators.tables import upsert_latest
+from tallyloom.operators.temperature_levels import level_breaks
+from tallyloom.functions.dates import utc_day
 from tallyloom.session import fresh_dir
 from tallyloom.sources.sinks import publish_quarantine, publish_report, write_partitioned_by_year
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.weather import parse_weather_lines, weather_quarantine
+from tallyloom.sources.weather import parse_weather_lines, station_positions, weather_quarantine
 
 
 def weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,18 +90,66 @@ def station_monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.monthly_anomalies(readings(spark, data_dir))
 
 
+def station_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's monthly anomaly departs from that of its nearest stations, to find faulty instruments."""
+    positions = station_positions(weather_lines(spark, data_dir))
+    return station_network.neighbour_differences(station_monthly_anomalies(spark, data_dir), positions)
+
+
+def outage_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other stations were silent during each outage, to tell local faults from network failures."""
+    return station_network.outage_overlaps(readings(spark, data_dir, dedupe=False))
+
+
+def temperature_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a station's temperature level jumped, for example because it was moved."""
+    return level_breaks(station_monthly_anomalies(spark, data_dir))
+
+
+def period_temperature_summaries(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store one summary for each month, and answer longer periods from the stored summaries."""
+    target = table_dir or fresh_dir(spark, "monthly_summaries")
+    period_summaries.monthly_summaries(readings(spark, data_dir)).write.parquet(target)
+    return period_summaries.period_summaries(spark.read.parquet(target))
+
+
+def live_archive_reconciliation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Readings that a live feed without late lines lacks, or holds with other values than the full archive.
+
+    Both copies are written as tables and compared as written.
+    """
+    base = work_dir or fresh_dir(spark, "reconciliation")
+    updates = reading_updates(spark, data_dir)
+    live, archive = (
+        upsert_latest(spark, f"{base}/{name}", rows, ["station", "observed_at"], ["received_at", "path", "line_no"])
+        for name, rows in (("live", updates.where(~weather.is_late())), ("archive", updates))
+    )
+    ranges = {"range_station": F.col("station"), "range_month": F.trunc(utc_day(F.col("observed_at")), "month")}
+    found = differing_rows(live, archive, ["station", "observed_at"], ["temperature", "quality"], ranges)
+    return found.select(
+        "station", "observed_at",
+        F.when(F.col("left").isNull(), "missing").otherwise("changed").alias("difference"),
+        F.col("left.temperature").alias("live_temperature"), F.col("left.quality").alias("live_quality"),
+        F.col("right.temperature").alias("archive_temperature"), F.col("right.quality").alias("archive_quality"),
+    )
+
+
+def reading_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with a time, as they arrived; copies are kept."""
+    return readings(spark, data_dir, dedupe=False).where(F.col("observed_at").isNotNull()).select(
+        "station", "observed_at", "received_at", "temperature", "quality", "path", "line_no"
+    )
+
+
 def weather_corrections_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge readings into a table with one row per station and observation time.
 
     The reading received last replaces earlier ones wholly.
     """
-    updates = readings(spark, data_dir, dedupe=False).where(F.col("observed_at").isNotNull()).select(
-        "station", "observed_at", "received_at", "temperature", "quality", "path", "line_no"
-    )
     return upsert_latest(
         spark,
         table_dir or fresh_dir(spark, "current_readings"),
-        updates,
+        reading_updates(spark, data_dir),
         ["station", "observed_at"],
         ["received_at", "path", "line_no"],
     )

@@ -122,3 +122,77 @@ ranked AS (
 SELECT station, year, observations, CASE WHEN gap_end IS NOT NULL THEN gap_start END, gap_end,
   date_diff('minute', gap_start, gap_end)
 FROM ranked WHERE place = 1"""
+
+# Every outage compared with every other outage and station.
+OUTAGE_OVERLAPS_SQL = READINGS_CTE + """
+, times AS (
+  SELECT DISTINCT station, observed_at FROM readings WHERE station IS NOT NULL AND observed_at IS NOT NULL
+),
+spans AS (SELECT station, min(observed_at) AS first, max(observed_at) AS last FROM times GROUP BY station HAVING first < last),
+outages AS (
+  SELECT station, observed_at AS s, lead(observed_at) OVER (PARTITION BY station ORDER BY observed_at) AS e
+  FROM times QUALIFY e - s > INTERVAL 72 HOURS
+),
+silent AS (
+  SELECT a.station, a.s, count(DISTINCT b.station) AS n FROM outages a JOIN outages b
+    ON a.station <> b.station AND b.s < a.e AND b.e > a.s
+  GROUP BY a.station, a.s
+)
+SELECT o.station, o.s, o.e, coalesce(silent.n, 0),
+  (SELECT count(*) FROM spans WHERE spans.station <> o.station AND spans.first < o.e AND spans.last > o.s)
+FROM outages o LEFT JOIN silent ON silent.station = o.station AND silent.s = o.s"""
+
+ANOMALIES_CTE = READINGS_CTE + """
+, station_months AS (
+  SELECT station, year(observed_at) AS y, month(observed_at) AS m, sum(temperature) AS total, count(*) AS n
+  FROM accepted WHERE observed_at IS NOT NULL GROUP BY ALL
+),
+anomalies AS (
+  SELECT station, CAST(y AS INT) AS year, CAST(m AS INT) AS month,
+    total / n - sum(total) OVER (PARTITION BY station, m) / sum(n) OVER (PARTITION BY station, m) AS anomaly
+  FROM station_months
+)
+"""
+
+# Every station-month compared with that of every other station.
+STATION_NEIGHBOURS_SQL = ANOMALIES_CTE + """
+, placed AS (
+  SELECT station, CAST(substr(line, 29, 6) AS INT) / 1000.0 AS lat, CAST(substr(line, 35, 7) AS INT) / 1000.0 AS lon
+  FROM readings
+  WHERE station IS NOT NULL AND observed_at IS NOT NULL
+    AND regexp_full_match(substr(line, 29, 6), '[+-][0-9]{5}') AND regexp_full_match(substr(line, 35, 7), '[+-][0-9]{6}')
+    AND abs(TRY_CAST(substr(line, 29, 6) AS INT)) <= 90000 AND abs(TRY_CAST(substr(line, 35, 7) AS INT)) <= 180000
+  QUALIFY row_number() OVER (PARTITION BY station ORDER BY observed_at DESC, path DESC, line_no DESC) = 1
+),
+distances AS (
+  SELECT a.station, b.station AS other, 2 * 6371 * asin(least(1, sqrt(
+    pow(sin(radians(a.lat - b.lat) / 2), 2)
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)))) AS km
+  FROM placed a JOIN placed b ON a.station <> b.station
+),
+nearest AS (
+  SELECT a.station, a.year, a.month, a.anomaly, b.anomaly AS theirs
+  FROM anomalies a JOIN distances d ON d.station = a.station AND km <= 2500
+    JOIN anomalies b ON b.station = d.other AND b.year = a.year AND b.month = a.month
+  QUALIFY row_number() OVER (PARTITION BY a.station, a.year, a.month ORDER BY km, d.other) <= 3
+)
+SELECT station, year, month, CAST(count(*) AS INT), round(first(anomaly), 6), round(avg(theirs), 6), round(first(anomaly) - avg(theirs), 6)
+FROM nearest GROUP BY station, year, month"""
+
+LIVE_ARCHIVE_DIFFERENCES_SQL = READINGS_CTE + """
+, timed AS (
+  SELECT *, coalesce(epoch_us(received_at) - epoch_us(observed_at) > 172800000000, false) AS late
+  FROM readings WHERE observed_at IS NOT NULL
+),
+archive AS (
+  SELECT * FROM timed
+  QUALIFY row_number() OVER (PARTITION BY station, observed_at ORDER BY received_at DESC NULLS LAST, path DESC, line_no DESC) = 1
+),
+live AS (
+  SELECT *, true AS there FROM timed WHERE NOT late
+  QUALIFY row_number() OVER (PARTITION BY station, observed_at ORDER BY received_at DESC NULLS LAST, path DESC, line_no DESC) = 1
+)
+SELECT a.station, a.observed_at, CASE WHEN there THEN 'changed' ELSE 'missing' END,
+  l.temperature, l.quality, a.temperature, a.quality
+FROM archive a LEFT JOIN live l ON l.station = a.station AND l.observed_at = a.observed_at
+WHERE there IS NULL OR l.temperature IS DISTINCT FROM a.temperature OR l.quality IS DISTINCT FROM a.quality"""

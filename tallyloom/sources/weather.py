@@ -6,6 +6,8 @@ Zero-based character positions used here:
 [4, 15)    station id (both id fields, kept as text)
 [15, 23)   observation date ``yyyyMMdd``
 [23, 27)   observation time ``HHmm``, UTC
+[28, 34)   latitude, sign and five digits, thousandths of a degree
+[34, 41)   longitude, sign and six digits, thousandths of a degree
 [87, 92)   air temperature, sign and four digits, tenths of °C;
            ``+9999`` means missing
 [92, 93)   quality code of the temperature
@@ -120,6 +122,24 @@ def parse_weather_lines(lines: DataFrame, *, dedupe: bool = True, missing_flag:
     return parsed.distinct() if dedupe else parsed
 
 
+def signed_number(line: Column, start: int, end: int, most: int) -> Column:
+    """A sign and digits in [start, end), null if malformed or further than ``most`` from zero."""
+    text = fixed_width(line, start, end)
+    value = F.when(text.rlike(rf"^[+-][0-9]{{{end - start - 1}}}$"), text.cast("int"))
+    return F.when(F.abs(value) <= most, value)
+
+
+def station_positions(lines: DataFrame) -> DataFrame:
+    """``station, latitude, longitude`` as last reported, in thousandths of a degree."""
+    line = F.col("line")
+    placed = lines.select(
+        "path", "line_no", station(line).alias("station"), observed_at(line).alias("observed_at"),
+        signed_number(line, 28, 34, 90_000).alias("latitude"), signed_number(line, 34, 41, 180_000).alias("longitude"),
+    ).where("station IS NOT NULL AND observed_at IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+    latest = F.max_by(F.struct("latitude", "longitude"), F.struct("observed_at", "path", "line_no"))
+    return placed.groupBy("station").agg(latest.alias("place")).select("station", "place.latitude", "place.longitude")
+
+
 def weather_reason(line: Column) -> Column:
     """First reason a record cannot yield a reading, or null for a good one."""
     return (

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import utc_day
 from tallyloom.operators import weather, words
 from tallyloom.session import fresh_dir
 from tallyloom.sources.tables import read_table, table_path
@@ -65,11 +66,6 @@ def word_count_stream(
     return read_batches(spark, result, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def utc_day(ts: F.Column) -> F.Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
-
-
 def station_daily_min_stream(
     spark: SparkSession, source: str, work_dir: str | None = None, max_delay_hours: float = 48.0
 ) -> DataFrame:
