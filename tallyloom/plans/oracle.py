@@ -58,6 +58,8 @@ def oracle_queries() -> dict[str, str]:
         "outage_overlap_report": w.OUTAGE_OVERLAPS_SQL,
         "station_neighbour_check": w.STATION_NEIGHBOURS_SQL,
         "live_archive_reconciliation": w.LIVE_ARCHIVE_DIFFERENCES_SQL,
+        "silent_station_alarm": w.SILENT_STATIONS_SQL,
+        "user_activity_sessions": w.USER_SESSIONS_SQL,
         "word_count_plain": t.PLAIN_WORD_COUNTS_SQL,
         "corpus_line_stats": t.LINE_STATISTICS_SQL,
         "redelivered_line_audit": t.DELIVERY_AUDIT_SQL,

@@ -196,3 +196,24 @@ SELECT a.station, a.observed_at, CASE WHEN there THEN 'changed' ELSE 'missing' E
   l.temperature, l.quality, a.temperature, a.quality
 FROM archive a LEFT JOIN live l ON l.station = a.station AND l.observed_at = a.observed_at
 WHERE there IS NULL OR l.temperature IS DISTINCT FROM a.temperature OR l.quality IS DISTINCT FROM a.quality"""
+
+SILENT_STATIONS_SQL = READINGS_CTE + """
+, seen AS (
+  SELECT DISTINCT station, observed_at FROM readings
+  WHERE station IS NOT NULL AND observed_at IS NOT NULL
+    AND NOT coalesce(epoch_us(received_at) - epoch_us(observed_at) > 172800000000, false)
+),
+followed AS (
+  SELECT station, observed_at AS last_seen, lead(observed_at) OVER (PARTITION BY station ORDER BY observed_at) AS resumed_at
+  FROM seen
+)
+SELECT station, last_seen, last_seen + INTERVAL 72 HOURS, resumed_at FROM followed
+WHERE coalesce(resumed_at, (SELECT max(observed_at) FROM seen)) - last_seen > INTERVAL 72 HOURS"""
+
+USER_SESSIONS_SQL = """
+WITH seen AS (SELECT DISTINCT event_id, user_id, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 4 HOURS, false) AS starts FROM seen
+),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM marked)
+SELECT user_id, min(ts), max(ts), count(*) FROM numbered GROUP BY user_id, session"""

@@ -1,56 +1,62 @@
-"""Telling new lines from re-delivered ones without keeping them in stream state.
+"""Telling new rows from re-delivered ones without keeping them in stream state.
 
-The keys of all lines taken so far lie in a table on disk, split into buckets
-by path.  A micro-batch reads only the buckets that its own paths fall into.
+The keys of all rows taken so far lie in a table on disk, split into buckets.  A
+micro-batch reads only the buckets that its own rows fall into.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import list_dir
 from tallyloom.sources.tables import LINE_KEY
-from tallyloom.streaming.common import BATCH_COLUMN, batch_folder
+from tallyloom.streaming.spans import read_spans, write_span
 
 BUCKETS = 256
 
 
-def new_lines(batch: DataFrame, batch_id: int, keys_dir: str) -> DataFrame:
-    """Lines of a micro-batch that no earlier batch has taken, one per ``(path, line_no)``.
+def key_schema(batch: DataFrame, keys: Sequence[str]) -> str:
+    return ", ".join([*(f"{k} {batch.schema[k].dataType.simpleString()}" for k in keys), "bucket int"])
 
-    Keys stored by an earlier attempt of the same batch don't count.
+
+def new_rows(batch: DataFrame, batch_id: int, keys_dir: str, keys: Sequence[str], near: Column) -> DataFrame:
+    """Rows of a micro-batch that no earlier batch has taken, one for each value of ``keys``.
+
+    Keys stored by an earlier attempt of the same batch don't count.  Rows with
+    the same ``near`` share a bucket; it should have few values in a batch.
     """
-    spark = batch.sparkSession
-    lines = batch.dropDuplicates(list(LINE_KEY)).withColumn("bucket", F.pmod(F.hash("path"), F.lit(BUCKETS)))
-    earlier = [
-        name for name in list_dir(spark, keys_dir)
-        if name.startswith(f"{BATCH_COLUMN}=") and int(name.partition("=")[2]) < batch_id
-    ]
-    if not earlier:
-        return lines
-    buckets = [r["bucket"] for r in lines.select("bucket").distinct().collect()]
-    schema = f"path string, line_no bigint, {BATCH_COLUMN} bigint, bucket int"
-    taken = spark.read.schema(schema).parquet(keys_dir).where(
-        (F.col(BATCH_COLUMN) < batch_id) & F.col("bucket").isin(buckets)
-    )
-    return lines.join(taken.select("bucket", *LINE_KEY), ["bucket", *LINE_KEY], "left_anti")
-
-
-def once_per_line(
-    keys_dir: str, write: Callable[[DataFrame, int], None]
+    rows = batch.dropDuplicates(list(keys)).withColumn("bucket", F.pmod(F.hash(near), F.lit(BUCKETS)))
+    if not batch_id:
+        return rows
+    buckets = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+    taken = read_spans(batch.sparkSession, keys_dir, key_schema(batch, keys), batch_id).where(F.col("bucket").isin(buckets))
+    taken = taken.select([F.col(c).alias(f"_{c}") for c in taken.columns])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ["bucket", *keys]])
+    return rows.join(taken, same, "left_anti")
+
+
+def once_per_row(
+    keys_dir: str, keys: Sequence[str], near: Column, write: Callable[[DataFrame, int], None]
 ) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that hands only new lines to ``write`` and then stores their keys."""
+    """A micro-batch writer that hands only new rows to ``write`` and then stores their keys."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = new_lines(batch, batch_id, keys_dir).persist()
+        rows = new_rows(batch, batch_id, keys_dir, keys, near).persist()
         try:
-            write(lines.drop("bucket"), batch_id)
-            keys = lines.select(*LINE_KEY, "bucket").repartition("bucket")
-            keys.write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(keys_dir, batch_id))
+            write(rows.drop("bucket"), batch_id)
+            write_span(
+                rows.select(*keys, "bucket"), keys_dir, batch_id, key_schema(batch, keys),
+                partition_by="bucket", merge=lambda taken: taken,
+            )
         finally:
-            lines.unpersist()
+            rows.unpersist()
 
     return write_batch
+
+
+def once_per_line(keys_dir: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that hands only new lines to ``write``."""
+    return once_per_row(keys_dir, LINE_KEY, F.col("path"), write)

@@ -18,6 +18,7 @@ from tallyloom.session import fresh_dir
 from tallyloom.sources.tables import read_table, table_path
 from tallyloom.sources.text import ordered_patterns
 from tallyloom.sources.weather import READING_COLUMNS, parse_weather_lines, weather_quarantine
+from tallyloom.streaming.activity import activity_writer, read_activity, silences
 from tallyloom.streaming.common import (
     changelog_writer,
     read_batches,
@@ -25,10 +26,12 @@ from tallyloom.streaming.common import (
     read_stream,
     run_batches,
 )
-from tallyloom.streaming.deliveries import once_per_line
+from tallyloom.streaming.deliveries import once_per_line, once_per_row
 
 WEATHER_LINE_SCHEMA = "path string, line_no bigint, received_at timestamp, line string"
 TEXT_LINE_SCHEMA = "path string, line_no bigint, line string"
+EVENT_SCHEMA = "event_id bigint, user_id bigint, ts timestamp"
+HOUR_MICROS = 3_600_000_000
 
 
 def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -109,6 +112,37 @@ def late_reading_stream(
     )
 
 
+def silent_station_stream(
+    spark: SparkSession, source: str, work_dir: str | None = None, silent_hours: int = 72, max_delay_hours: float = 48.0
+) -> DataFrame:
+    """Alarms for stations without an on-time observation for more than ``silent_hours``.
+
+    The stream keeps each station's stretches of activity; an observation that
+    comes again changes nothing.
+    """
+    result, checkpoint = _dirs(spark, "stream_station_activity", work_dir)
+    limit = silent_hours * HOUR_MICROS
+    # Exactly the limit is no silence yet.
+    write = activity_writer(result, "station", "string", "observed_at", limit + 1)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = parse_weather_lines(batch, dedupe=False).where("station IS NOT NULL AND observed_at IS NOT NULL")
+        write(seen.where(~weather.is_late(max_delay_hours)), batch_id)
+
+    run_batches(read_stream(spark, source, WEATHER_LINE_SCHEMA), checkpoint, write_batch).awaitTermination()
+    return silences(read_activity(spark, result, "station", "string"), "station", limit)
+
+
+def user_session_stream(spark: SparkSession, source: str, work_dir: str | None = None, pause_hours: int = 4) -> DataFrame:
+    """Each user's sessions: events less than ``pause_hours`` apart, counted once however often they arrive."""
+    result, checkpoint = _dirs(spark, "stream_user_sessions", work_dir)
+    write = activity_writer(result, "user_id", "bigint", "ts", pause_hours * HOUR_MICROS)
+    events = read_stream(spark, source, EVENT_SCHEMA).where("user_id IS NOT NULL AND ts IS NOT NULL")
+    new_events = once_per_row(f"{result}-keys", ["event_id", "user_id", "ts"], utc_day(F.col("ts")), write)
+    run_batches(events, checkpoint, new_events).awaitTermination()
+    return read_activity(spark, result, "user_id", "bigint")
+
+
 def weather_ingest_stream(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
     """Append typed readings to a table and bad records to a quarantine table."""
     base = work_dir or fresh_dir(spark, "stream_weather_ingest")
@@ -149,3 +183,11 @@ def late_reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_ingest_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_ingest_stream(spark, table_path(data_dir, "weather_lines"))
+
+
+def silent_station_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silent_station_stream(spark, table_path(data_dir, "weather_lines"))
+
+
+def user_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_session_stream(spark, table_path(data_dir, "events"))

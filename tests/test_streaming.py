@@ -11,7 +11,7 @@ from tallyloom.plans import text as text_jobs
 from tallyloom.plans import weather as weather_jobs
 from tallyloom.plans import workforce as workforce_jobs
 from tallyloom.sources.staff import parse_staff_lines
-from tallyloom.streaming import jobs
+from tallyloom.streaming import jobs, spans
 from tests.compare import as_multiset
 from tests.conftest import data_root
 
@@ -104,3 +104,44 @@ def test_directory_upsert_is_idempotent_in_any_split(spark, scratch_dir):
     expected = workforce_jobs.employees(spark, folder).collect()
     assert as_multiset(got) == as_multiset(expected)
     assert len({r["empno"] for r in got}) == len(got)
+
+
+def small_batches(monkeypatch):
+    """One file per micro-batch."""
+    read = jobs.read_stream
+    monkeypatch.setattr(jobs, "read_stream", lambda spark, path, schema: read(spark, path, schema, 1))
+
+
+def test_sessions_do_not_depend_on_arrival(spark, scratch_dir, monkeypatch):
+    small_batches(monkeypatch)
+    folder = str(data_root() / "sf0.001")
+    events = spark.read.parquet(f"{folder}/events.parquet")
+    whole = as_multiset(jobs.user_activity_sessions(spark, folder).collect())
+    inbox, work = f"{scratch_dir}/inbox", f"{scratch_dir}/work"
+    deliver(events.orderBy(F.hash("event_id")).repartitionByRange(3, F.hash("event_id")), inbox, "part1")
+    assert as_multiset(jobs.user_session_stream(spark, inbox, work).collect()) == whole
+    deliver(events.limit(300), inbox, "again")
+    assert as_multiset(jobs.user_session_stream(spark, inbox, work).collect()) == whole
+
+
+def test_alarms_resume(spark, scratch_dir, weather_parts):
+    lines, first, second = weather_parts
+    inbox, work = f"{scratch_dir}/inbox", f"{scratch_dir}/work"
+    deliver(second, inbox, "part1")
+    jobs.silent_station_stream(spark, inbox, work)
+    deliver(first, inbox, "part2")
+    got = jobs.silent_station_stream(spark, inbox, work).collect()
+    assert as_multiset(got) == as_multiset(jobs.silent_station_alarm(spark, str(data_root() / "sf0.01")).collect())
+
+
+def test_readers_open_few_folders(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(spans, "MERGED_AT_ONCE", 4)
+    schema = "n bigint, bucket int"
+    for batch_id in range(21):
+        rows = spark.createDataFrame([(batch_id, 0), (batch_id, 1)], schema)
+        for _ in range(1 + (batch_id == 7)):  # one batch is tried twice
+            spans.write_span(rows, scratch_dir, batch_id, schema, partition_by="bucket", merge=lambda merged: merged)
+    assert len(spans.covering_folders(spark, scratch_dir, 0, 20)) == 3
+    for before in (21, 20, 6):
+        got = spans.read_spans(spark, scratch_dir, schema, before).collect()
+        assert sorted(map(tuple, got)) == [(n, bucket) for n in range(before) for bucket in (0, 1)]
