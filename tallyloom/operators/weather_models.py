@@ -31,7 +31,7 @@ def quality_features(readings: DataFrame) -> DataFrame:
     usable = readings.where("temperature IS NOT NULL AND observed_at IS NOT NULL AND station IS NOT NULL").select(
         "path", "line_no", "station", "observed_at", "temperature", "quality",
         F.month(utc_day(F.col("observed_at"))).alias("month"),
-        (F.floor(F.unix_seconds("observed_at") / 3600) % 24).alias("hour"),
+        F.pmod(F.floor(F.unix_seconds("observed_at") / 3600), F.lit(24)).alias("hour"),
         F.when(F.col("quality").isNotNull(), F.when(is_accepted(F.col("quality")), 0.0).otherwise(1.0)).alias("label"),
         (split_bucket("path", "line_no") < HELD_OUT_PERCENT).alias("held_out"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import BLANK_LINE_PATTERN, count_nonempty_matches, remove_patterns, tokens
-from tallyloom.operators.ranking import top_k
+from tallyloom.operators.ranking import top_k, top_k_per_group
 from tallyloom.sources.tables import distinct_lines
 
 
@@ -78,6 +78,20 @@ def document_frequency(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def keywords(per_doc: DataFrame, documents: int, k: int = 10) -> DataFrame:
+    """``path, rank, word, n, docs, score``: the ``k`` words that best tell each document apart.
+
+    ``per_doc`` has the occurrences ``n`` of each word in each document.  They
+    weigh more the fewer of all ``documents`` have the word; a word that all of
+    them have says nothing.
+    """
+    docs = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") < documents)
+    score = F.round(F.col("n") * F.log(F.lit(float(documents)) / F.col("docs")), 6)
+    scored = per_doc.join(docs, "word").withColumn("score", score).where("score > 0")
+    best = top_k_per_group(scored, ["path"], [F.desc("score"), F.col("word")], k)
+    return best.select("path", "rank", "word", "n", "docs", "score")
+
+
 def line_stats(lines: DataFrame) -> DataFrame:
     """``path, lines, blank, tokens, max_chars`` per document."""
     rows = distinct_lines(lines)

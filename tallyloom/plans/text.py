@@ -99,6 +99,12 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.document_frequency(text_lines_clean(spark, data_dir))
 
 
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that best tell each document apart from the others."""
+    documents = text_lines(spark, data_dir).select("path").distinct().count()
+    return words.keywords(words.word_count_by_path(text_lines_clean(spark, data_dir)), documents, k)
+
+
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count_by_path(job_lines(spark, data_dir))
 

@@ -8,6 +8,8 @@ directly; every job that counts or sums first keeps one row per
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from tallyloom.operators.differences import differing_rows
 from tallyloom.operators.tables import upsert_latest
 from tallyloom.operators.temperature_levels import level_breaks
 from tallyloom.functions.dates import utc_day
-from tallyloom.session import fresh_dir
+from tallyloom.session import fresh_dir, shared_dir
 from tallyloom.sources.sinks import publish_quarantine, publish_report, write_partitioned_by_year
+from tallyloom.sources.stored_files import read_text
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.weather import parse_weather_lines, station_positions, weather_quarantine
+from tallyloom.sources.weather import parse_weather_lines, station_positions, weather_quarantine, weather_reason
 
 
 def weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,28 @@ def readings(spark: SparkSession, data_dir: str, *, dedupe: bool = True) -> Data
     return parse_weather_lines(weather_lines(spark, data_dir), dedupe=dedupe)
 
 
+def reports_of_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the yearly minimum and mean reports from a folder of text files, compressed or not.
+
+    Each goes to its own new folder below ``out_dir``.  Returns ``report, year, temperature``.
+    """
+    shared_dir(spark)
+    lines = read_text(spark, folder).select(
+        F.lit(None).cast("string").alias("path"), F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(None).cast("timestamp").alias("received_at"), "line",
+    )
+    records = parse_weather_lines(lines, dedupe=False).select("year", "temperature", "quality").checkpoint()
+    reports = {
+        "yearly_min_temperature_job": weather.min_temperature_by_year(records),
+        "yearly_mean_temperature_job": weather.avg_temperature_by_year(records, quality="flagged"),
+    }
+    written = [
+        publish_report(df, f"{out_dir}/{name}").toDF("year", "temperature").select(F.lit(name).alias("report"), "*")
+        for name, df in reports.items()
+    ]
+    return reduce(DataFrame.union, written)
+
+
 def weather_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings, one per distinct non-empty record."""
     return readings(spark, data_dir)
@@ -40,8 +65,9 @@ def weather_lines_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
 
     Returns the table of failing records.
     """
-    bad = weather_quarantine(weather_lines(spark, data_dir))
-    good = readings(spark, data_dir).join(bad, ["path", "line_no"], "left_anti")
+    lines = weather_lines(spark, data_dir)
+    bad = weather_quarantine(lines)
+    good = parse_weather_lines(lines.where(weather_reason(F.col("line")).isNull()))
     return publish_quarantine(good, bad, out_dir or fresh_dir(spark, "weather_lines"))
 
 
@@ -186,7 +212,9 @@ def reading_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each reading is to be flagged; ``held_out`` marks rows the model hasn't learned from."""
     from tallyloom.operators.weather_models import predict_flags, quality_features, train_quality_model
 
-    features = quality_features(readings(spark, data_dir))
+    shared_dir(spark)
+    # Counted, learned from and scored, so computed once.
+    features = quality_features(readings(spark, data_dir)).checkpoint()
     return predict_flags(train_quality_model(features), features)
 
 

@@ -17,7 +17,7 @@ from tallyloom.operators.tables import merge_history, upsert_latest
 from tallyloom.session import fresh_dir, shared_dir
 from tallyloom.sources.departments import current_departments, parse_department_lines
 from tallyloom.sources.sinks import publish_quarantine, publish_report, render_report
-from tallyloom.sources.staff import hire_date_texts, parse_staff_lines, staff_quarantine
+from tallyloom.sources.staff import hire_date_texts, parse_staff_lines, staff_quarantine, valid_staff_lines
 from tallyloom.sources.stored_files import read_text_lines
 from tallyloom.sources.tables import read_table
 
@@ -68,8 +68,9 @@ def staff_lines_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Returns the table of failing lines.
     """
-    bad = staff_quarantine(staff_lines(spark, data_dir))
-    good = staff_lines_parse(spark, data_dir).join(bad, ["path", "line_no"], "left_anti")
+    lines = staff_lines(spark, data_dir)
+    bad = staff_quarantine(lines)
+    good = parse_staff_lines(valid_staff_lines(lines))
     return publish_quarantine(good, bad, out_dir or fresh_dir(spark, "staff_lines"))
 
 

@@ -71,14 +71,8 @@ def parse_staff_lines(lines: DataFrame, *keep: str, dedupe: bool = True) -> Data
     )
 
 
-def staff_quarantine(lines: DataFrame) -> DataFrame:
-    """Lines that fail validation, with the first failing reason.
-
-    Reasons, in order: ``field_count`` (not exactly 8 fields), ``bad_empno``,
-    ``bad_number`` (mgr, sal, comm or deptno present but not an integer) and
-    ``bad_date`` (hire date present but unreadable).
-    """
-    rows = distinct_lines(non_blank(lines))
+def _staff_reasons(lines: DataFrame) -> DataFrame:
+    """``path, line_no, line, reason`` of non-blank lines; ``reason`` is null for valid ones."""
     f = [F.col(f"_f{i}") for i in range(len(STAFF_FIELDS))]
 
     def bad_int(i: int, type_name: str = "bigint") -> Column:
@@ -90,11 +84,21 @@ def staff_quarantine(lines: DataFrame) -> DataFrame:
         .when(bad_int(3) | bad_int(5) | bad_int(6) | bad_int(7, "int"), "bad_number")
         .when(f[4].isNotNull() & lenient_hire_date(f[4]).isNull(), "bad_date")
     )
-    return (
-        _trimmed_fields(rows)
-        .select("path", "line_no", "line", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return _trimmed_fields(non_blank(lines)).select("path", "line_no", "line", reason.alias("reason"))
+
+
+def staff_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that fail validation, with the first failing reason.
+
+    Reasons, in order: ``field_count`` (not exactly 8 fields), ``bad_empno``,
+    ``bad_number`` (mgr, sal, comm or deptno present but not an integer) and
+    ``bad_date`` (hire date present but unreadable).
+    """
+    return distinct_lines(_staff_reasons(lines).where(F.col("reason").isNotNull()))
+
+
+def valid_staff_lines(lines: DataFrame) -> DataFrame:
+    return _staff_reasons(lines).where(F.col("reason").isNull()).drop("reason")
 
 
 def hire_date_texts(lines: DataFrame) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter, defaultdict
 
 import pytest
 
+from tallyloom.operators import words
+from tallyloom.operators.weather import longest_gaps
+from tallyloom.operators.weather_models import impute_temperatures, quality_features
 from tallyloom.plans import text, weather, workforce
 from tests.conftest import data_root
 from tests.fixtures import DEPT, STAFF, line_frame
@@ -119,3 +123,37 @@ def test_approximate_weather_jobs(spark, readings):
     stations = Counter(year for _, year in {(r.station, r.year) for r in parsed if r.year and r.station})
     for r in weather.approx_station_count_per_year(spark, folder).collect():
         assert r.stations == pytest.approx(stations[r.year], rel=0.05)
+
+
+def test_keywords(spark):
+    """Scores computed one document at a time."""
+    folder = str(data_root() / "sf0.001")
+    counts, documents = defaultdict(dict), defaultdict(int)
+    for path, word, n in rows(words.word_count_by_path(text.text_lines_clean(spark, folder))):
+        counts[path][word] = n
+        documents[word] += 1
+    total = text.text_lines(spark, folder).select("path").distinct().count()
+    expected = []
+    for path, found in counts.items():
+        scores = [(-round(n * math.log(total / documents[w]), 6), w.encode(), w, n) for w, n in found.items()]
+        best = sorted(s for s in scores if s[0])[:10]
+        expected += [(path, i, w, n, documents[w], -score) for i, (score, _, w, n) in enumerate(best, 1)]
+    got = rows(text.document_keywords(spark, folder))
+    assert [r[:5] for r in got] == [r[:5] for r in sorted(expected)]
+    assert [r[5] for r in got] == pytest.approx([r[5] for r in sorted(expected)], abs=2e-6)
+
+
+def test_years_do_not_follow_the_session_time_zone(spark):
+    readings = weather.readings(spark, str(data_root() / "sf0.001"))
+
+    def results():
+        gaps = longest_gaps(readings).select("station", "year", "observations", "gap_minutes")
+        features = quality_features(readings).select("path", "line_no", "month", "hour", "median")
+        return rows(gaps.where("gap_minutes > 0")), rows(features), rows(impute_temperatures(readings).drop("observed_at").where("imputed"))
+
+    expected = results()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert results() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
