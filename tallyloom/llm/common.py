@@ -68,6 +68,14 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once.
+
+    Spark would compute it again for each element in functions over arrays.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 _kept: dict = {}
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.common import WHITE_SPACE, WORD_CHAR, write_table
+from tallyloom.llm.common import WHITE_SPACE, WORD_CHAR, with_value, write_table
 
 WEIGHTS = (5, 2, 1)
 VOLUME = 1.5
@@ -37,10 +37,11 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, source, size, row`` of every document, written once."""
-    sizes = docs.select("doc_id", document_key(docs).alias("key"), "source", word_count(F.col("text")).alias("size"))
-    return write_table(sizes.withColumn("row", F.monotonically_increasing_id()), "document_sizes")
+def measure(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """``doc_id, key, source, size, row`` of every document, written once; ``row`` numbers them."""
+    row = F.monotonically_increasing_id() if row is None else row
+    size = word_count(F.col("text")).alias("size")
+    return write_table(docs.select("doc_id", document_key(docs).alias("key"), "source", size, row.alias("row")), "document_sizes")
 
 
 def source_targets(sizes: DataFrame, volume: float = VOLUME) -> DataFrame:
@@ -174,22 +175,29 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A document appears once for each permutation that took words of it, at
     most twice, and not at all if none did.  White space before a word stays.
+    Repeated rows are documents of their own, and columns other than ``text``
+    stay as they are, whatever their names.
     """
-    sizes = measure(docs)
+    # Inside a struct, columns of the documents can't clash with those used here.
+    numbered = write_table(
+        docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")),
+        "numbered_documents",
+    )
+    fields = {c: numbered[f"document.{c}"].alias(c) for c in ("doc_id", "text", "source")}
+    sizes = measure(numbered.select(*fields.values(), F.col("row").alias("row")), F.col("row"))
     sources = write_table(source_targets(sizes), "source_targets")
     stretch = F.struct("first_word", "n_words")
     taken = (
-        mix_sources(sizes, sources)
-        .join(sizes.select("row", "key"), "row")
-        .groupBy("key", "repeat")
-        .agg(F.array_sort(F.collect_set(stretch)).alias("stretches"))
+        mix_sources(sizes, sources).groupBy("row", "repeat").agg(F.array_sort(F.collect_set(stretch)).alias("stretches"))
     )
-    words = F.regexp_extract_all("text", F.lit(f"{WHITE_SPACE}*+{WORD_CHAR}++"), F.lit(0))
-    parts = F.transform("stretches", lambda s: F.slice("words", (s["first_word"] + 1).cast("int"), s["n_words"].cast("int")))
+    words = F.regexp_extract_all("document.text", F.lit(f"{WHITE_SPACE}*+{WORD_CHAR}++"), F.lit(0))
+
+    def joined(words: Column) -> Column:
+        parts = F.transform("stretches", lambda s: F.slice(words, (s["first_word"] + 1).cast("int"), s["n_words"].cast("int")))
+        return F.array_join(F.flatten(parts), "")
+
     return (
-        docs.withColumn("key", document_key(docs))
-        .join(taken, "key")
-        .withColumn("words", words)
-        .withColumn("text", F.array_join(F.flatten(parts), ""))
-        .select(*docs.columns)
+        numbered.join(taken, "row")
+        .withColumn("document", F.col("document").withField("text", with_value(words, joined)))
+        .select("document.*")
     )

@@ -54,15 +54,20 @@ def test_reruns_agree_whatever_the_partitions(spark):
 
 
 def test_mixed_documents_hold_the_words_taken(spark):
-    docs = odd_documents(spark).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    taken = {r.doc_id: r.taken for r in mixing.words_taken(docs).collect() if r.taken}
+    """Repeated rows and rows without an id included."""
+    docs = odd_documents(spark)
+    taken = Counter()
+    for r in mixing.words_taken(docs).collect():
+        taken[r.doc_id] += r.taken
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    count, texts = Counter(), {r.doc_id: words(r.text) for r in docs.collect()}
+    count, texts = Counter(), defaultdict(Counter)
+    for r in docs.collect():
+        texts[r.doc_id] |= Counter(words(r.text))
     for r in mixed.collect():
         count[r.doc_id] += len(words(r.text))
-        assert not Counter(words(r.text)) - Counter(texts[r.doc_id])
-    assert count == taken
+        assert not Counter(words(r.text)) - texts[r.doc_id]
+    assert count == +taken
 
 
 def test_shards_vary_about_their_share(spark):

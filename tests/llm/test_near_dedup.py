@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -98,3 +99,14 @@ def test_components_of_random_graphs(spark):
         got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
         assert sorted(map(tuple, got)) == sorted(components(nodes, [p for p in links if p[0] != p[1]]).items())
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_signatures_of_long_texts_need_little_memory():
+    hashes = np.arange(1, 500_001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    tracemalloc.start()
+    long = minhash.signature(hashes, minhash.LONG_VALUES)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    parts = [np.frombuffer(minhash.signature(part, minhash.LONG_VALUES), np.uint8) for part in (hashes[:9000], hashes[9000:])]
+    assert all(value in pair for value, pair in zip(long, zip(*parts)))

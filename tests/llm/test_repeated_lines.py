@@ -89,3 +89,13 @@ def test_odd_documents(spark):
     assert set(docs.columns) < set(result.columns)
     assert result.where("text IS NULL").count() == docs.where("text IS NULL").count()
     assert drop_repeated_runs(empty_documents(spark)).collect() == []
+
+
+def test_many_lines(spark):
+    """A copied text with short own parts in between; looking up each line in a list would take minutes."""
+    rng = random.Random(3)
+    own = lines(rng, 40_000, 4)
+    copy = [line if i % 40 else f"other {i}" for i, line in enumerate(own)]
+    docs = spark.createDataFrame([(1, "\n".join(own)), (2, "\n".join(copy))], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in drop_repeated_runs(docs).collect()}
+    assert kept == {1: "\n".join(own), 2: "\n".join(line for line in copy if line.startswith("other"))}
