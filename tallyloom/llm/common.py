@@ -63,6 +63,16 @@ def mark_members(df: DataFrame, members: DataFrame, columns: Sequence[str], mark
     )
 
 
+def without_members(df: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` has no equal in ``members``, a written table.
+
+    Only rows that look like members are moved to be compared.
+    """
+    marked = mark_members(df, members, [column], "_likely")
+    likely = marked.where("_likely").join(members.select(column), column, "left_anti")
+    return marked.where("NOT _likely").select(df.columns).union(likely.select(df.columns))
+
+
 def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
