@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import utc_day
+from tallyloom.session import fresh_dir
 from tallyloom.sources.weather import is_accepted
 
 
@@ -68,7 +69,12 @@ def train_quality_model(features: DataFrame, learning_rows: int = LEARNING_ROWS)
     share = learning_rows / max(rows, 1)
     draw = F.xxhash64(F.lit("draw"), "path", "line_no") / F.lit(2.0**64) + 0.5
     weight = F.when(F.col("label") == 1, rows / (2 * max(flagged, 1))).otherwise(rows / (2 * max(rows - flagged, 1)))
-    return quality_pipeline().fit(usable.where(draw < share).withColumn("weight", weight))
+    model = quality_pipeline().fit(usable.where(draw < share).withColumn("weight", weight))
+    # A fitted model refers to its session, which can't be sent to tasks once it has
+    # observed metrics.  A stored model has no such reference.
+    path = fresh_dir(features.sparkSession, "quality_model")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def predict_flags(model: PipelineModel, features: DataFrame) -> DataFrame:

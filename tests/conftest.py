@@ -30,10 +30,6 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("tallyloom-tests")
         .config("spark.ui.enabled", "false")
-        # Spark keeps the plans of the last 1,000 queries otherwise, which fills the heap of a long session.
-        .config("spark.sql.ui.retainedExecutions", "5")
-        .config("spark.ui.retainedJobs", "20")
-        .config("spark.ui.retainedStages", "20")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyloom.operators.weather_models import impute_temperatures
@@ -12,6 +13,8 @@ from tests.conftest import data_root
 
 def test_classifier_ranks_flagged_readings_above_chance(spark):
     folder = str(data_root() / "sf0.01")
+    # A session that has observed metrics can't be sent to tasks, which once broke the scoring.
+    spark.range(1).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
     everything = weather.reading_quality_classifier(spark, folder)
     usable = "temperature IS NOT NULL AND observed_at IS NOT NULL AND station IS NOT NULL"
     assert everything.count() == weather.readings(spark, folder).where(usable).count()
