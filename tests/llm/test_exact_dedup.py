@@ -2,7 +2,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from tallyloom.llm.exact_dedup import exact_duplicates
+from tallyloom.llm.exact_dedup import exact_duplicates, without_exact_copies
 from tests.llm.rows import empty_documents, odd_documents
 
 
@@ -34,5 +34,25 @@ def test_hashes_only_texts_with_a_possible_partner(spark):
     assert all(r.text_sha256 for r in lazy if r.group_size > 1)
 
 
+def test_one_row_of_each_text_stays(spark):
+    docs = odd_documents(spark)
+    kept = without_exact_copies(docs)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert set(rows) <= set(docs.collect())
+    smallest = {}
+    for row in docs.collect():
+        smallest.setdefault(normalised(row.text), []).append(row.doc_id)
+    expected = {text: min((i for i in ids if i is not None), default=None) for text, ids in smallest.items()}
+    assert len(rows) == len(expected)
+    assert {normalised(r.text): r.doc_id for r in rows} == expected
+
+
+def test_large_groups_are_reduced_before_they_are_moved(spark, capsys):
+    without_exact_copies(odd_documents(spark)).explain()
+    assert capsys.readouterr().out.count("WindowGroupLimit") == 2
+
+
 def test_empty_table(spark):
     assert exact_duplicates(empty_documents(spark)).collect() == []
+    assert without_exact_copies(empty_documents(spark)).collect() == []
