@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from tallyloom.operators import words
 from tallyloom.operators.weather import longest_gaps
 from tallyloom.operators.weather_models import impute_temperatures, quality_features
-from tallyloom.plans import text, weather, workforce
+from tallyloom.operators.workforce import salary_quantiles
+from tallyloom.plans import files, text, weather, workforce
 from tests.conftest import data_root
 from tests.fixtures import DEPT, STAFF, line_frame
 
@@ -157,3 +159,35 @@ def test_years_do_not_follow_the_session_time_zone(spark):
         assert results() == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_salary_quantiles_have_nearly_the_exact_ranks(spark):
+    # One department holds most salaries, with many ties and a long tail.
+    salaries = {"SALES": [(i * i) % 9973 // 7 for i in range(30_000)], "IT": [i**2 for i in range(501)], "ONE": [7]}
+    joined = spark.createDataFrame([(d, s) for d, values in salaries.items() for s in values], "dname string, sal bigint")
+    accuracy = 200
+    got = salary_quantiles(joined, accuracy).collect()
+    assert {r["dname"]: r["headcount"] for r in got} == {d: len(values) for d, values in salaries.items()}
+    for row in got:
+        values = salaries[row["dname"]]
+        error = len(values) / accuracy + 1
+        for share, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")]:
+            below, up_to = (sum(test) for test in ((v < row[name] for v in values), (v <= row[name] for v in values)))
+            assert row[name] in values and below - error <= share * len(values) <= up_to + error, (row["dname"], name)
+
+
+def test_slice_job_writes_one_file_for_each_source(spark, scratch_dir):
+    contents = {f"d/{n}.bin": bytes(i % 251 for i in range(n)) for n in (0, 100, 101, 120, 500)}
+    spark.createDataFrame(list(contents.items()), "path string, content binary").write.parquet(f"{scratch_dir}/blobs.parquet")
+    out = Path(scratch_dir) / "slices"
+    got = files.byte_slice_export_job(spark, scratch_dir, str(out)).collect()
+    expected = {path: data[100:120] for path, data in contents.items()}
+    assert {r["path"]: bytes(r["slice"]) for r in got} == expected
+    assert {str(f.relative_to(out)): f.read_bytes() for f in out.rglob("*.bin")} == expected
+
+
+def test_rendered_report_is_written_as_returned(spark, folder):
+    lines = sorted(r[0] for r in workforce.report_lines_render(spark, folder, f"{folder}/rendered").collect())
+    report = workforce.dept_headcount_avg_report(spark, folder, f"{folder}/headcount").collect()
+    assert lines and lines == sorted("\t".join(map(str, row)) for row in report)
+    assert sorted(r["value"] for r in spark.read.text(f"{folder}/rendered").collect()) == lines
