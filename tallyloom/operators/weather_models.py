@@ -16,6 +16,8 @@ from tallyloom.sources.weather import is_accepted
 
 HELD_OUT_PERCENT = 20
 LEARNING_ROWS = 500_000
+# A reading of the year before or after is a neighbour if it is at most so far away.
+ACROSS_YEARS_SECONDS = 31 * 86_400
 
 
 def split_bucket(*cols: str) -> Column:
@@ -88,12 +90,26 @@ def predict_flags(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
+def adjacent_years(reliable: DataFrame) -> DataFrame:
+    """``station, _y, _earlier, _later``: the last reading of the year before and the first of the year after.
+
+    ``reliable`` has ``station, _y, _t, path, line_no, temperature``.
+    """
+    reading = F.struct("_t", "path", "line_no", "temperature")
+    years = reliable.groupBy("station", "_y").agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
+    before = years.select("station", (F.col("_y") + 1).alias("_y"), F.col("last").alias("_earlier"))
+    after = years.select("station", (F.col("_y") - 1).alias("_y"), F.col("first").alias("_later"))
+    return before.join(after, ["station", "_y"], "full")
+
+
 def impute_temperatures(readings: DataFrame) -> DataFrame:
     """Fill missing temperatures from the same station's neighbouring observations.
 
     Within each (station, year) the previous and next accepted readings with
     a temperature are found by window functions, and the gap is filled by
     linear interpolation in time (or with the one neighbour there is).
+    At either end of a year, readings of the adjacent year count as neighbours
+    if they are at most 31 days away.
     Without neighbours the station's mean for that calendar month is used.
     Partitioning by (station, year) keeps the busiest station spread over
     many tasks.  Returns ``path, line_no, station, observed_at, temperature,
@@ -114,7 +130,16 @@ def impute_temperatures(readings: DataFrame) -> DataFrame:
         .withColumn("_prev_t", F.last(known_t, ignorenulls=True).over(before))
         .withColumn("_next_v", F.last(known_v, ignorenulls=True).over(after))
         .withColumn("_next_t", F.last(known_t, ignorenulls=True).over(after))
+        .join(adjacent_years(base.where(reliable)), ["station", "_y"], "left")
     )
+    for side, edge in (("_prev", "_earlier"), ("_next", "_later")):
+        near = F.abs(F.col("_t") - F.col(f"{edge}._t")) <= ACROSS_YEARS_SECONDS
+        with_neighbours = with_neighbours.withColumns(
+            {
+                f"{side}_v": F.coalesce(f"{side}_v", F.when(near, F.col(f"{edge}.temperature"))),
+                f"{side}_t": F.coalesce(f"{side}_t", F.when(near, F.col(f"{edge}._t"))),
+            }
+        )
     monthly = (
         base.where(reliable)
         .groupBy("station", F.month(utc_day(F.col("observed_at"))).alias("_m"))

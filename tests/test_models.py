@@ -51,3 +51,20 @@ def test_imputation_keeps_observed_values(spark):
         F.col("orig").isNotNull() & (F.col("orig") != F.col("temperature"))
     )
     assert changed.count() == 0
+
+
+def test_neighbours_across_new_year(spark):
+    """Also a station that was silent for a year, whose far readings don't count."""
+    rows = [
+        ("a", "1970-12-31 12:00:00", 100), ("a", "1971-01-01 00:00:00", None), ("a", "1971-01-01 12:00:00", 200),
+        ("a", "1971-12-31 00:00:00", None), ("a", "1972-01-02 00:00:00", 50),
+        ("b", "1970-06-01 00:00:00", 10), ("b", "1971-06-01 00:00:00", None), ("b", "1972-06-02 00:00:00", 30),
+    ]
+    readings = spark.createDataFrame(rows, "station string, at string, temperature int").select(
+        F.lit("f").alias("path"), F.monotonically_increasing_id().alias("line_no"), "station",
+        F.to_timestamp("at").alias("observed_at"), "temperature", F.lit("1").alias("quality"),
+    )
+    filled = impute_temperatures(readings).where("imputed").orderBy("station", "observed_at").collect()
+    assert [(r.station, r.temperature, r.method) for r in filled] == [
+        ("a", 150, "interpolated"), ("a", 51, "interpolated"), ("b", 20, "station_month_mean"),
+    ]
