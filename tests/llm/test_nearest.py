@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.nearest import Hashing, nearest, rotate
+from tallyloom.llm.nearest import TABLES, Hashing, nearest, rotate
 
 VECTORS = "vec_id long, embedding array<float>, rank int, score string"
 
@@ -53,6 +53,25 @@ def test_finer_cells_for_large_collections():
     assert large.closeness(vectors, 0).shape == (3, large.cells)
 
 
+def test_recall_with_a_second_rotation():
+    """Cells made for two million vectors, which a test can't search, still find the nearest of a few."""
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(300, 64))
+    vectors = centres[rng.integers(0, 300, 12_000)] + 0.6 * rng.normal(size=(12_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    hashing = Hashing(64, 2_000_000)
+    assert hashing.second_axes
+    scores = vectors[:200] @ vectors.T
+    np.fill_diagonal(scores, -1)
+    best = np.argsort(-scores, axis=1)[:, :20]
+    found = np.zeros(best.shape, bool)
+    for table in range(TABLES):
+        closeness = hashing.closeness(vectors, table)
+        probed = np.argsort(-closeness[:200], axis=1)[:, : hashing.probes]
+        found |= (closeness.argmax(axis=1)[best][:, :, None] == probed[:, None, :]).any(axis=2)
+    assert found.mean() >= 0.9
+
+
 def test_rotation_keeps_inner_products():
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(5, 16))
