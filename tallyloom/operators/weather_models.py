@@ -97,9 +97,16 @@ def adjacent_years(reliable: DataFrame) -> DataFrame:
     """
     reading = F.struct("_t", "path", "line_no", "temperature")
     years = reliable.groupBy("station", "_y").agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
-    before = years.select("station", (F.col("_y") + 1).alias("_y"), F.col("last").alias("_earlier"))
-    after = years.select("station", (F.col("_y") - 1).alias("_y"), F.col("first").alias("_later"))
-    return before.join(after, ["station", "_y"], "full")
+    nothing = F.lit(None)
+    neighbours = F.array(
+        F.struct((F.col("_y") + 1).alias("_y"), F.col("last").alias("_earlier"), nothing.alias("_later")),
+        F.struct((F.col("_y") - 1).alias("_y"), nothing.alias("_earlier"), F.col("first").alias("_later")),
+    )
+    return (
+        years.select("station", F.inline(neighbours))
+        .groupBy("station", "_y")
+        .agg(F.max("_earlier").alias("_earlier"), F.max("_later").alias("_later"))
+    )
 
 
 def impute_temperatures(readings: DataFrame) -> DataFrame:

@@ -24,13 +24,17 @@ from tallyloom.sources.stored_files import read_text
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.weather import parse_weather_lines, station_positions, weather_quarantine, weather_reason
 
+# What statistics of temperatures need of a reading.
+MEASURED = ("year", "temperature", "quality")
+
 
 def weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_lines").select("path", "line_no", "received_at", "line")
 
 
-def readings(spark: SparkSession, data_dir: str, *, dedupe: bool = True) -> DataFrame:
-    return parse_weather_lines(weather_lines(spark, data_dir), dedupe=dedupe)
+def readings(spark: SparkSession, data_dir: str, *columns: str, dedupe: bool = True) -> DataFrame:
+    """Typed readings; with ``columns``, only these are parsed and shuffled besides the keys."""
+    return parse_weather_lines(weather_lines(spark, data_dir), *columns, dedupe=dedupe)
 
 
 def reports_of_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -43,7 +47,7 @@ def reports_of_files(spark: SparkSession, folder: str, out_dir: str) -> DataFram
         F.lit(None).cast("string").alias("path"), F.lit(None).cast("bigint").alias("line_no"),
         F.lit(None).cast("timestamp").alias("received_at"), "line",
     )
-    records = parse_weather_lines(lines, dedupe=False).select("year", "temperature", "quality").checkpoint()
+    records = parse_weather_lines(lines, dedupe=False).select(*MEASURED).checkpoint()
     reports = {
         "yearly_min_temperature_job": weather.min_temperature_by_year(records),
         "yearly_mean_temperature_job": weather.avg_temperature_by_year(records, quality="flagged"),
@@ -79,31 +83,31 @@ def yearly_min_temperature_job(spark: SparkSession, data_dir: str, out_dir: str
 
 def yearly_mean_temperature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly truncated mean over flagged readings, as the original job computed it."""
-    df = weather.avg_temperature_by_year(readings(spark, data_dir), quality="flagged")
+    df = weather.avg_temperature_by_year(readings(spark, data_dir, *MEASURED), quality="flagged")
     return publish_report(df, out_dir or fresh_dir(spark, "yearly_mean_temperature"))
 
 
 def yearly_mean_temperature_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly truncated mean over accepted readings."""
-    return weather.avg_temperature_by_year(readings(spark, data_dir), quality="accepted")
+    return weather.avg_temperature_by_year(readings(spark, data_dir, *MEASURED), quality="accepted")
 
 
 def yearly_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: lines by outcome and accepted and flagged statistics in one pass."""
-    parsed = parse_weather_lines(weather_lines(spark, data_dir), missing_flag=True)
+    parsed = parse_weather_lines(weather_lines(spark, data_dir), *MEASURED, missing_flag=True)
     return weather.yearly_summary(parsed)
 
 
 def station_yearly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.station_year_stats(readings(spark, data_dir))
+    return weather.station_year_stats(readings(spark, data_dir, "station", *MEASURED))
 
 
 def reading_quality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.quality_breakdown(readings(spark, data_dir))
+    return weather.quality_breakdown(readings(spark, data_dir, *MEASURED))
 
 
 def temperature_trend_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.station_trends(weather.station_year_stats(readings(spark, data_dir)))
+    return weather.station_trends(weather.station_year_stats(readings(spark, data_dir, "station", *MEASURED)))
 
 
 def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much warmer or colder each month was than usual at its station."""
-    return weather.monthly_anomalies(readings(spark, data_dir))
+    return weather.monthly_anomalies(readings(spark, data_dir, "station", "observed_at", *MEASURED))
 
 
 def station_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +139,8 @@ def temperature_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_temperature_summaries(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Store one summary for each month, and answer longer periods from the stored summaries."""
     target = table_dir or fresh_dir(spark, "monthly_summaries")
-    period_summaries.monthly_summaries(readings(spark, data_dir)).write.parquet(target)
+    months = period_summaries.monthly_summaries(readings(spark, data_dir, "station", "observed_at", *MEASURED))
+    months.write.parquet(target)
     return period_summaries.period_summaries(spark.read.parquet(target))
 
 
@@ -182,15 +187,15 @@ def weather_corrections_merge(spark: SparkSession, data_dir: str, table_dir: str
 
 
 def station_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.station_inventory(readings(spark, data_dir))
+    return weather.station_inventory(readings(spark, data_dir, "station", "observed_at", "year"))
 
 
 def approx_yearly_median_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.yearly_median(readings(spark, data_dir))
+    return weather.yearly_median(readings(spark, data_dir, *MEASURED))
 
 
 def approx_station_count_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.stations_per_year(readings(spark, data_dir))
+    return weather.stations_per_year(readings(spark, data_dir, "station", "year"))
 
 
 def weather_readings_table_write(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -214,7 +219,7 @@ def reading_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     shared_dir(spark)
     # Counted, learned from and scored, so computed once.
-    features = quality_features(readings(spark, data_dir)).checkpoint()
+    features = quality_features(readings(spark, data_dir, "station", "observed_at", *MEASURED)).checkpoint()
     return predict_flags(train_quality_model(features), features)
 
 
@@ -222,4 +227,6 @@ def missing_temperature_imputation(spark: SparkSession, data_dir: str) -> DataFr
     """Readings with missing temperatures filled from the station's neighbours."""
     from tallyloom.operators.weather_models import impute_temperatures
 
-    return impute_temperatures(readings(spark, data_dir))
+    shared_dir(spark)
+    # Read for neighbours, adjacent years and monthly means, so parsed once.
+    return impute_temperatures(readings(spark, data_dir, "station", "observed_at", *MEASURED).checkpoint())

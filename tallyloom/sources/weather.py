@@ -100,7 +100,9 @@ def reading_columns(line: Column) -> list[Column]:
     ]
 
 
-def parse_weather_lines(lines: DataFrame, *, dedupe: bool = True, missing_flag: bool = False) -> DataFrame:
+def parse_weather_lines(
+    lines: DataFrame, *wanted: str, dedupe: bool = True, missing_flag: bool = False
+) -> DataFrame:
     """Typed readings, one per ``(path, line_no)`` of a non-empty line.
 
     Records are parsed first and de-duplicated afterwards: copies of a line
@@ -108,7 +110,8 @@ def parse_weather_lines(lines: DataFrame, *, dedupe: bool = True, missing_flag:
     a few dozen bytes per reading instead of records that may carry
     thousands of characters of additional data.  ``dedupe=False`` keeps
     re-delivered copies; use it when the consumer is insensitive to them (a
-    minimum or maximum) to avoid the shuffle altogether.  With
+    minimum or maximum) to avoid the shuffle altogether.  With ``wanted``
+    columns, only these are parsed and shuffled besides the keys.  With
     ``missing_flag`` a boolean ``missing_text`` column marks temperature
     fields reading ``+9999``.
     """
@@ -118,7 +121,10 @@ def parse_weather_lines(lines: DataFrame, *, dedupe: bool = True, missing_flag:
         columns.append(
             F.coalesce(temperature_text(line) == F.lit(MISSING_TEMPERATURE_TEXT), F.lit(False)).alias("missing_text")
         )
+        wanted = wanted and (*wanted, "missing_text")
     parsed = non_empty(lines).select(*columns)
+    if wanted:
+        parsed = parsed.select("path", "line_no", *wanted)
     return parsed.distinct() if dedupe else parsed
 
 
