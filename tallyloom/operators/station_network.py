@@ -12,7 +12,7 @@ from tallyloom.operators.weather import following_times
 from tallyloom.session import shared_dir
 
 OUTAGE_HOURS = 72
-BUCKET_SECONDS = 30 * 86_400
+MINUTE_MICROS = 60_000_000
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOURS = 3
 # Neighbours are looked for nearby first; only months that lack some look further.
@@ -27,89 +27,132 @@ def outages(readings: DataFrame, hours: int = OUTAGE_HOURS) -> DataFrame:
     )
 
 
-def bucket(time: Column) -> Column:
-    return F.floor(F.unix_seconds(time) / BUCKET_SECONDS)
+def overlapping(found: DataFrame, spans: DataFrame, *weights: str) -> DataFrame:
+    """``station, outage_start`` and, for each column of ``weights``, its sum over the spans that overlap the outage.
 
-
-def silent_together(found: DataFrame) -> DataFrame:
-    """``station, outage_start, silent_stations``: other stations with an outage at the same time.
-
-    Two outages overlap if one of them starts during the other.  Each outage
-    goes to all time buckets it covers, and meets those that start there.
-    """
-    during = found.select(
-        F.col("station").alias("a"), F.col("outage_start").alias("a_start"), "outage_end",
-        F.explode(F.sequence(bucket(F.col("outage_start")), bucket(F.col("outage_end")))).alias("bucket"),
-    )
-    starting = found.select(
-        F.col("station").alias("b"), F.col("outage_start").alias("b_start"), bucket(F.col("outage_start")).alias("bucket")
-    )
-    pairs = during.join(starting, "bucket").where("a <> b AND a_start <= b_start AND b_start < outage_end")
-    both_ways = F.array(
-        F.struct(F.col("a").alias("station"), F.col("a_start").alias("outage_start"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("station"), F.col("b_start").alias("outage_start"), F.col("a").alias("other")),
-    )
-    return pairs.select(F.inline(both_ways)).groupBy("station", "outage_start").agg(
-        F.countDistinct("other").alias("silent_stations")
-    )
-
-
-def active_during(found: DataFrame, readings: DataFrame) -> DataFrame:
-    """``station, outage_start, active_stations``: others whose first to last observation overlaps the outage.
-
-    That is how many stations began before its end, less those that ended by its
-    start, and less the station itself.  Both are counted along the time axis,
-    day by day.
+    ``spans`` has ``first`` and ``last`` besides.  Those that overlap an outage
+    are the ones that began before its end, less those that ended by its start.
+    Both are counted along the time axis, day by day.
     """
-    spans = (
-        readings.where("station IS NOT NULL AND observed_at IS NOT NULL")
-        .groupBy("station")
-        .agg(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))
-        .where("first < last")
-    )
 
-    def event(axis: str, time: str, order: int, weight: int) -> Column:
+    def event(axis: str, time: str, order: int, sign: int) -> Column:
         return F.struct(
-            F.lit(axis).alias("axis"), F.col(time).alias("time"), F.lit(order).alias("order"), F.lit(weight).alias("weight")
+            F.lit(axis).alias("axis"), F.col(time).alias("time"), F.lit(order).alias("order"), F.lit(sign).alias("sign")
         )
 
     # At equal times, a first observation comes after the question and a last one before it.
     nobody = F.lit(None)
-    points = spans.select(
-        nobody.cast("string").alias("station"), nobody.cast("timestamp").alias("outage_start"),
+    points = spans.where("first < last").select(
+        nobody.cast("string").alias("station"), nobody.cast("timestamp").alias("outage_start"), *weights,
         F.inline(F.array(event("first", "first", 1, 0), event("last", "last", 1, 0))),
     )
     questions = found.select(
-        "station", "outage_start",
+        "station", "outage_start", *[F.lit(0).alias(w) for w in weights],
         F.inline(F.array(event("first", "outage_end", 0, 1), event("last", "outage_start", 2, -1))),
     )
     events = points.union(questions).withColumn("day", utc_day(F.col("time")))
-    is_point = (F.col("weight") == 0).cast("int")
-    days = events.groupBy("axis", "day").agg(F.sum(is_point).alias("points"))
+    days = events.groupBy("axis", "day").agg(*[F.sum(w).alias(w) for w in weights])
     earlier = Window.partitionBy("axis").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("axis", "day", F.coalesce(F.sum("points").over(earlier), F.lit(0)).alias("before"))
+    before = [F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"{w}_before") for w in weights]
     in_day = Window.partitionBy("axis", "day").orderBy("time", "order").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        events.withColumn("in_day", F.sum(is_point).over(in_day))
-        .where("weight <> 0")
-        .join(broadcast_if_small(days), ["axis", "day"])
+        events.withColumns({w: F.sum(w).over(in_day) for w in weights})
+        .where("sign <> 0")
+        .join(broadcast_if_small(days.select("axis", "day", *before)), ["axis", "day"])
         .groupBy("station", "outage_start")
-        .agg((F.sum(F.expr("weight * (before + in_day)")) - 1).alias("active_stations"))
+        .agg(*[F.sum(F.col("sign") * (F.col(f"{w}_before") + F.col(w))).alias(w) for w in weights])
     )
 
 
+def runs_within(periods: DataFrame, runs: DataFrame, longest: int, bits: int) -> DataFrame:
+    """``start, end, runs``: how many runs begin after the start of a period and end before its end.
+
+    Both tables have ``start`` and ``end``, whole numbers of at most ``bits``
+    bits; no period is longer than ``longest``.  The numbers after a start fall
+    into ranges with a power of two as length, at most one of each length.  Runs
+    are counted by their end in every such range that holds their start, so the
+    work grows with the rows and not with their pairs.
+    """
+    start, end, level, part = (F.col(c) for c in ("start", "end", "level", "part"))
+    range_start = F.call_function("shiftleft", part, level)
+
+    def ranges(rows: DataFrame, bit: int) -> DataFrame:
+        levels = F.filter(F.sequence(F.lit(0), F.lit(bits - 1)), lambda n: F.bit_get(start, n) == bit)
+        number = F.call_function("shiftright", start, level) + (1 - bit)
+        return rows.withColumn("level", F.explode(levels)).withColumn("part", number)
+
+    counted = (
+        ranges(runs, 1)
+        .where(end - range_start < longest)
+        .groupBy("level", "part", "end")
+        .agg(F.count(F.lit(1)).alias("runs"))
+        .select("level", "part", F.lit(None).cast("bigint").alias("start"), "end", "runs")
+    )
+    asked = ranges(periods.select("start", "end").distinct(), 0).where(range_start < end)
+    # At equal ends, periods come before runs.
+    so_far = Window.partitionBy("level", "part").orderBy("end", F.col("start").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        counted.union(asked.select("level", "part", "start", "end", F.lit(0).cast("bigint")))
+        .withColumn("runs", F.sum("runs").over(so_far))
+        .where("start IS NOT NULL")
+        .groupBy("start", "end")
+        .agg(F.sum("runs").alias("runs"))
+    )
+
+
+def reports_within(found: DataFrame) -> DataFrame:
+    """``outage_start, outage_end, runs``: how often a station reported between two outages that both overlap this one."""
+    micros = [F.unix_micros(c) for c in ("outage_start", "outage_end")]
+    whole = [m % MINUTE_MICROS == 0 for m in micros]
+    times = found.agg(
+        F.min(micros[0]).alias("first"), F.max(micros[1]).alias("last"), F.max(micros[1] - micros[0]).alias("longest"),
+        F.bool_and(whole[0] & whole[1]).alias("whole_minutes"),
+    ).first()
+    first, unit = times["first"] or 0, MINUTE_MICROS if times["whole_minutes"] else 1
+
+    def number(time: str) -> Column:
+        return F.expr(f"(unix_micros({time}) - {first}) div {unit}")
+
+    following = F.lead("outage_start").over(Window.partitionBy("station").orderBy("outage_start"))
+    runs = found.withColumn("next_start", following).where("next_start IS NOT NULL")
+    counted = runs_within(
+        found.select(number("outage_start").alias("start"), number("outage_end").alias("end")),
+        runs.select(number("outage_end").alias("start"), number("next_start").alias("end")),
+        (times["longest"] or 0) // unit,
+        max(1, (((times["last"] or 0) - first) // unit).bit_length()),
+    )
+
+    def time(value: str) -> Column:
+        return F.timestamp_micros(F.col(value) * unit + first)
+
+    return counted.select(time("start").alias("outage_start"), time("end").alias("outage_end"), "runs")
+
+
 def outage_overlaps(readings: DataFrame) -> DataFrame:
     """``station, outage_start, outage_end, silent_stations, active_stations`` for every outage.
 
-    Times that touch in one instant only don't overlap.
+    Times that touch in one instant only don't overlap.  A station with several
+    outages during this one counts once: all of them are counted, less the times
+    that it reported in between.
     """
     shared_dir(readings.sparkSession)
     found = outages(readings).checkpoint()
-    key = ["station", "outage_start"]
+    active = (
+        readings.where("station IS NOT NULL AND observed_at IS NOT NULL")
+        .groupBy("station")
+        .agg(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))
+        .select("first", "last", F.lit(1).alias("active"), F.lit(0).alias("silent"))
+    )
+    silent = found.select(F.col("outage_start").alias("first"), F.col("outage_end").alias("last"), F.lit(0), F.lit(1))
+    # The station itself is among both.
     return (
-        found.join(silent_together(found), key, "left")
-        .join(active_during(found, readings), key)
-        .select(*key, "outage_end", F.coalesce("silent_stations", F.lit(0)).alias("silent_stations"), "active_stations")
+        found.join(overlapping(found, active.union(silent), "active", "silent"), ["station", "outage_start"])
+        .join(reports_within(found), ["outage_start", "outage_end"], "left")
+        .select(
+            "station", "outage_start", "outage_end",
+            (F.col("silent") - 1 - F.coalesce("runs", F.lit(0))).alias("silent_stations"),
+            (F.col("active") - 1).alias("active_stations"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from tallyloom.operators.period_summaries import monthly_summaries, period_summaries
+from tallyloom.operators.station_network import outage_overlaps, outages
 from tallyloom.operators.temperature_levels import level_breaks, segment_starts
 from tallyloom.plans import weather
 from tests.conftest import data_root
@@ -85,3 +86,31 @@ def test_period_summaries(spark):
         assert r.readings == len(rows)
         assert r.stations == pytest.approx(len({x.station for x in rows}), rel=0.05)
         assert [r.p10, r.p50, r.p90] == [temperatures[-(-q * len(rows) // 100) - 1] for q in (10, 50, 90)]
+
+
+@pytest.mark.parametrize("step", [dt.timedelta(hours=12), dt.timedelta(hours=12, microseconds=7)])
+def test_outages_at_the_same_time(spark, step):
+    rng = random.Random(4)
+    times = {s: sorted(rng.sample(range(300), rng.randint(1, 60))) for s in "abcdefgh"} | {"i": [0, 299], "j": [0, 299]}
+    rows = [(s, dt.datetime(1969, 11, 1) + t * step) for s, own in times.items() for t in own]
+    found = {s: [(a, b) for a, b in zip(own, own[1:]) if (b - a) * step > dt.timedelta(hours=72)] for s, own in times.items()}
+    expected = set()
+    for station, own in found.items():
+        for start, end in own:
+            others = [s for s in times if s != station]
+            silent = sum(any(a < end and b > start for a, b in found[s]) for s in others)
+            active = sum(times[s][0] < min(end, times[s][-1]) and times[s][-1] > start for s in others)
+            expected.add((station, *(dt.datetime(1969, 11, 1) + t * step for t in (start, end)), silent, active))
+    got = outage_overlaps(spark.createDataFrame(rows, "station string, observed_at timestamp")).collect()
+    assert len(got) == len(expected) > 50 and {tuple(r) for r in got} == expected
+
+
+def test_many_stations_silent_together(spark):
+    """Listing the stations of each outage would take 900 million rows."""
+    stations = 30_000
+    readings = spark.range(2 * stations).selectExpr(
+        f"string(id % {stations}) AS station", f"timestamp_seconds(id div {stations} * 864000 + id % {stations}) AS observed_at"
+    )
+    assert outages(readings).count() == stations
+    got = outage_overlaps(readings).groupBy("silent_stations", "active_stations").count().collect()
+    assert list(map(tuple, got)) == [(stations - 1, stations - 1, stations)]
