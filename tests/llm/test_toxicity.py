@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from tallyloom.llm import toxicity
 from tallyloom.llm.text_cnn import Scorer, best_threshold, train
 from tallyloom.llm.toxicity import fit, fold, score_documents
 from tests.llm.rows import empty_documents, odd_documents
@@ -39,6 +40,22 @@ def test_accuracy_on_held_out_documents(spark, tables):
     assert np.mean([r.rejected == r.toxic for r in held_out]) > 0.97
 
 
+def test_learns_from_every_labelled_document(spark):
+    """Each made-up mark is in a few of 9,000 texts only, so leaving texts out would leave marks unknown."""
+    marks = ["".join(random.Random(i).choices("pqrstuvw", k=9)) for i in range(300)]
+    rows = [(i, f"plain text {i % 700} {marks[i // 3 % 300] if i % 3 == 0 else 'again'}", int(i % 3 == 0)) for i in range(9000)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    texts = toxicity.labelled_texts(docs, labels)
+    assert texts.count() == docs.where(fold(docs["doc_id"]) != 0).count()
+    learned = texts.where("fold <> 1")
+    typical = toxicity.pieces_by_class(learned)
+    assert typical[:, 0].tolist() == [learned.where(f"toxic = {c}").count() for c in (0, 1)]
+    assert sum(typical[:, 0]) > 5000
+    held_out = score_documents(docs, labels).join(labels, "doc_id").where(fold(docs["doc_id"]) == 0).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in held_out]) > 0.97
+
+
 def test_scores_depend_on_the_text_only(spark, tables):
     docs, labels = tables
     changed = docs.selectExpr("-1 - doc_id AS doc_id", "text", "'xx' AS lang").limit(50)
