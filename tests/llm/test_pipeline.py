@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyloom.llm import toxicity
 from tallyloom.llm.repeated_lines import drop_repeated_runs
 from tests.conftest import data_root
 
@@ -15,13 +16,16 @@ def test_stages_keep_columns_and_only_drop(spark):
         assert {r.doc_id for r in kept.select("doc_id").collect()} <= ids, name
 
 
-def test_toxic_documents_are_learned_from_all_labels(spark, scratch_dir):
-    """Made-up texts: each of 400 marks is in few of them, so a sample of the labels would miss some marks."""
+def test_toxic_documents_are_learned_from_all_labels(spark, scratch_dir, monkeypatch):
+    """Made-up texts, of which some hold one of 400 marks."""
+    counted, initial = [], toxicity.initial
+    monkeypatch.setattr(toxicity, "initial", lambda typical: counted.append(typical[:, 0].sum()) or initial(typical))
     rows = [(i, f"some text {i % 900} " + (f"{i // 3 % 400 * 7919 + 10**7}" if i % 3 == 0 else "fine"), i % 3 == 0) for i in range(12000)]
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], int(r[2])) for r in rows], "doc_id long, toxic int")
     labels.write.parquet(f"{scratch_dir}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.remove_toxic(spark, docs, scratch_dir).select("doc_id").collect()}
+    assert counted == [docs.where(toxicity.fold(docs["doc_id"]) > toxicity.CALIBRATION_FOLD).count()]
     assert sum((r[0] in kept) == r[2] for r in rows) < 0.02 * len(rows)
 
 
