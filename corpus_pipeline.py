@@ -21,8 +21,8 @@ from tallyloom.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject."""
-    score, threshold = judge(docs, read_table(spark, data_dir, "labels"))
+    """Documents that the toxicity classifier, which learns from every label, doesn't reject."""
+    score, threshold = judge(docs, read_table(spark, data_dir, "labels"), hold_out=False)
     return docs.where(score < threshold)
 
 

@@ -25,7 +25,8 @@ def test_toxic_documents_are_learned_from_all_labels(spark, scratch_dir, monkeyp
     labels = spark.createDataFrame([(r[0], int(r[2])) for r in rows], "doc_id long, toxic int")
     labels.write.parquet(f"{scratch_dir}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.remove_toxic(spark, docs, scratch_dir).select("doc_id").collect()}
-    assert counted == [docs.where(toxicity.fold(docs["doc_id"]) > toxicity.CALIBRATION_FOLD).count()]
+    halves = [docs.where(toxicity.fold(docs["doc_id"]) % 2 == k).count() for k in range(2)]
+    assert counted == [len(rows), *halves]  # those of the halves only score the texts of the other one
     assert sum((r[0] in kept) == r[2] for r in rows) < 0.02 * len(rows)
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from tallyloom.llm import toxicity
 from tallyloom.llm.text_cnn import Scorer, best_threshold, train
-from tallyloom.llm.toxicity import fit, fold, score_documents
+from tallyloom.llm.toxicity import fit, fit_to_all, fold, score_documents
 from tests.llm.rows import empty_documents, odd_documents
 
 # Made-up words: stems that mark toxic texts here, with any ending.
@@ -56,6 +56,18 @@ def test_learns_from_every_labelled_document(spark):
     assert np.mean([(r.score >= 0.5) == r.toxic for r in held_out]) > 0.97
 
 
+def test_every_label_can_set_the_thresholds(spark, tables, monkeypatch):
+    docs, labels = tables
+    seen, best = [], toxicity.best_threshold
+    monkeypatch.setattr(toxicity, "best_threshold", lambda scores, toxic, texts: seen.append(texts.sum()) or best(scores, toxic, texts))
+    model = fit_to_all(docs, labels)
+    assert seen[0] == labels.count() == sum(seen[1:])
+    assert set(model.thresholds) == {"en", "de"}
+    few = labels.where("doc_id < 0").union(spark.createDataFrame([(1, 1), (2, 0)], labels.schema))
+    assert fit_to_all(docs, few) is not None
+    assert fit_to_all(docs, labels.where("toxic = 1")) is None
+
+
 def test_scores_depend_on_the_text_only(spark, tables):
     docs, labels = tables
     changed = docs.selectExpr("-1 - doc_id AS doc_id", "text", "'xx' AS lang").limit(50)
