@@ -7,7 +7,7 @@ import numpy as np
 
 from tallyloom.llm import minhash
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.near_dedup import near_duplicates
+from tallyloom.llm.near_dedup import key_leaders, near_duplicates
 from tests.llm.rows import empty_documents, odd_documents
 
 
@@ -91,6 +91,14 @@ def test_close_signatures_always_share_a_key():
         assert set(keys[0]) & set(keys[1])
 
 
+def test_keys_are_dealt_out_before_they_are_grouped(spark):
+    """Tasks that make keys would otherwise hold nearly all of them."""
+    leaders = key_leaders(spark.createDataFrame([(1, 5), (2, 4), (1, 3), (3, 3), (3, 3)], "key long, id long"))
+    before_exchange = leaders._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+    assert before_exchange and "Aggregate" not in before_exchange
+    assert sorted(map(tuple, leaders.collect())) == [(1, 3), (3, 3)]
+
+
 def test_components_of_random_graphs(spark):
     rng = random.Random(2)
     for n, m in ((50, 30), (200, 210)):
