op12_jaccard_join: deal out shingles before counting them

Symptom: Linking similar documents spilled to disk while it counted in how many texts each shingle occurs.
Evidence: On 0.51 GB of documents, the tasks that make the shingles also grouped them; nearly every shingle is there once, so they held almost all of them, at most 489 MB in a task, spilled 704 MB and saved nothing.
Fix: Shingles are counted for a few texts at a time, dealt out, and sorted and summed where they arrive.
Effect: at 0.6 GB of input CPU 1136 -> 1051 s, shuffle 3.56 -> 3.70 GB, spill 2.06 -> 0.00 GB, read 3.85 -> 3.84 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 707 -> 537 MB; at 6 GB of input CPU 9246 -> 7739 s, shuffle 50.71 -> 52.43 GB, spill 21.50 -> 0.00 GB, read 37.38 -> 37.37 GB, longest task 76 -> 35 s, peak JVM execution memory of a task 1028 -> 621 MB; with hot keys, at 0.6 GB of input CPU 656 -> 635 s, shuffle 1.17 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 305 -> 310 MB.

@@ -11,14 +11,14 @@ one set is odd in size and the same part of the other even.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -53,13 +53,13 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return mark_members(rows, ids, ["id"], "wanted").where("wanted").select("id", "text")
 
 
-def shingle_rows(texts: DataFrame) -> DataFrame:
-    """``key, id``: every shingle of every text."""
+def map_shingles(texts: DataFrame, arrays: Callable[..., tuple[np.ndarray, ...]], schema: str) -> DataFrame:
+    """The columns that ``arrays(keys, ids)`` makes of the shingles of a few texts at a time."""
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def joined() -> pa.RecordBatch:
-            arrays = np.concatenate(keys).view(np.int64), np.repeat(ids, [len(k) for k in keys])
-            return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["key", "id"])
+            return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays(keys, ids)], names=names)
 
         ids, keys, held = [], [], 0
         for batch in batches:
@@ -73,17 +73,42 @@ def shingle_rows(texts: DataFrame) -> DataFrame:
         if held:
             yield joined()
 
-    return texts.mapInArrow(run, "key long, id long")
+    return texts.mapInArrow(run, schema)
+
+
+def shingle_rows(texts: DataFrame) -> DataFrame:
+    """``key, id``: every shingle of every text."""
+
+    def arrays(keys, ids):
+        return np.concatenate(keys).view(np.int64), np.repeat(ids, [len(k) for k in keys])
+
+    return map_shingles(texts, arrays, "key long, id long")
+
+
+def shingle_counts(texts: DataFrame) -> DataFrame:
+    """``key, docs`` for shingles of several texts.
+
+    Most shingles have one text, so a task that grouped its shingles before dealing
+    them out would hold nearly all of them.  They are counted for a few texts at a
+    time, which leaves few rows of a very common one, and sorted where they arrive.
+    """
+
+    def arrays(keys, ids):
+        return np.unique(np.concatenate(keys).view(np.int64), return_counts=True)
+
+    docs = F.sum("docs").over(Window.partitionBy("key"))
+    counts = map_shingles(texts, arrays, "key long, docs long")
+    return counts.select("key", docs.alias("docs")).where("docs > 1").distinct()
 
 
-def rare_prefixes(rows: DataFrame, sets: DataFrame) -> DataFrame:
+def rare_prefixes(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """``key, id, n, place, leader``: the shared shingles among the first of each set, rarest first.
 
     ``place`` counts from 1 over all ``n`` shingles of the set; the smallest id
     leads each shingle.
     """
-    counts = write_table(rows.groupBy("key").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1"), "shingle_counts")
-    shared = mark_members(rows, counts, ["key"], "shared").where("shared").join(counts, "key")
+    counts = write_table(shingle_counts(texts), "shingle_counts")
+    shared = mark_members(shingle_rows(texts), counts, ["key"], "shared").where("shared").join(counts, "key")
     ordered = shared.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("docs", "key"))).alias("shingles"))
     unique = F.col("n") - F.size("shingles")
     length = F.col("n") - F.expr(f"({SIMILARITY} * n + 99) div 100") + 1 - unique
@@ -186,7 +211,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n")),
         "distinct_sets",
     )
-    prefixes = rare_prefixes(shingle_rows(texts_of(docs, sets)), sets)
+    prefixes = rare_prefixes(texts_of(docs, sets), sets)
     full = full_sets(texts_of(docs, prefixes.select("id").distinct()))
     details = full.select("id", "odd")
     rounds = [(prefixes, details, partial(possible_pairs, closest_only)) for closest_only in (True, False)]

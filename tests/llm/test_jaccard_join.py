@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -47,6 +48,19 @@ def test_odd_documents(spark):
     assert jaccard_join.similar_documents(empty_documents(spark)).collect() == []
 
 
+def test_shingles_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
+    """Tasks that make shingles would otherwise hold nearly all of them."""
+    monkeypatch.setattr(jaccard_join, "ROWS_AT_ONCE", 3)  # texts with a common shingle are counted apart
+    texts = ["a b c d e f", "a b c d e g", "a b c d e", "b c d e f", "", "h"]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate([*texts, *texts[:1]])], "id long, text binary")
+    counts = jaccard_join.shingle_counts(rows)
+    before_exchange = counts._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+    assert before_exchange and "Aggregate" not in before_exchange
+    expected = Counter(r.key for r in jaccard_join.shingle_rows(rows).collect())
+    assert sorted(map(tuple, counts.collect())) == sorted((k, n) for k, n in expected.items() if n > 1)
+    assert sorted(expected.values()) == [1, 1, 3, 4]
+
+
 def test_bounds_keep_every_similar_pair():
     rng = np.random.default_rng(8)
     for _ in range(200):
