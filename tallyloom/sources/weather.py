streaming_station_daily_min: parse lines before dropping copies

Symptom: The stream parsed the same fields of a line several times and moved whole lines where it needs a few fields.
Evidence: In the plan, the filters on time and quality repeated the parsing that the columns do, so a line's time was made up to three times; that step took 48.5 of its job's CPU seconds, and the lines kept for it filled 381 MB. The input itself is read once.
Fix: Each line is parsed once as it is read; copies are dropped among the readings, and later steps use these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 766 s, shuffle 3.48 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 3.82 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 4362 -> 3509 s, shuffle 20.46 -> 15.28 GB, spill 1.37 -> 1.35 GB, read 44.64 -> 22.98 GB, longest task 17 -> 33 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 888 -> 778 s, shuffle 3.48 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 3.82 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -101,7 +101,7 @@ def reading_columns(line: Column) -> list[Column]:
 
 
 def parse_weather_lines(
-    lines: DataFrame, *wanted: str, dedupe: bool = True, missing_flag: bool = False
+    lines: DataFrame, *wanted: str, dedupe: bool = True, missing_flag: bool = False, keep_empty: bool = False
 ) -> DataFrame:
     """Typed readings, one per ``(path, line_no)`` of a non-empty line.
 
@@ -113,7 +113,8 @@ def parse_weather_lines(
     minimum or maximum) to avoid the shuffle altogether.  With ``wanted``
     columns, only these are parsed and shuffled besides the keys.  With
     ``missing_flag`` a boolean ``missing_text`` column marks temperature
-    fields reading ``+9999``.
+    fields reading ``+9999``.  With ``keep_empty`` an empty line gives a row too,
+    without any field.
     """
     line = F.col("line")
     columns = reading_columns(line)
@@ -122,7 +123,7 @@ def parse_weather_lines(
             F.coalesce(temperature_text(line) == F.lit(MISSING_TEMPERATURE_TEXT), F.lit(False)).alias("missing_text")
         )
         wanted = wanted and (*wanted, "missing_text")
-    parsed = non_empty(lines).select(*columns)
+    parsed = (lines if keep_empty else non_empty(lines)).select(*columns)
     if wanted:
         parsed = parsed.select("path", "line_no", *wanted)
     return parsed.distinct() if dedupe else parsed

@@ -72,12 +72,19 @@ def word_count_stream(
 def station_daily_min_stream(
     spark: SparkSession, source: str, work_dir: str | None = None, max_delay_hours: float = 48.0
 ) -> DataFrame:
-    """Daily minimum and count of accepted, on-time readings per station."""
+    """Daily minimum and count of accepted, on-time readings per station.
+
+    Lines are parsed before copies are dropped, so only readings are shuffled and
+    kept for the steps after that.  An empty line takes its place in the file too.
+    """
     result, checkpoint = _dirs(spark, "stream_station_daily_min", work_dir)
     lines = read_stream(spark, source, WEATHER_LINE_SCHEMA)
+    readings = parse_weather_lines(
+        lines, "station", "observed_at", "received_at", "year", "temperature", "quality", dedupe=False, keep_empty=True
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        usable = weather.accepted_readings(parse_weather_lines(batch, dedupe=False)).where(
+        usable = weather.accepted_readings(batch).where(
             F.col("observed_at").isNotNull() & ~weather.is_late(max_delay_hours)
         )
         daily = usable.groupBy("station", utc_day(F.col("observed_at")).alias("day")).agg(
@@ -85,7 +92,7 @@ def station_daily_min_stream(
         )
         changelog_writer(result)(daily, batch_id)
 
-    run_batches(lines, checkpoint, once_per_line(f"{result}-keys", write_batch)).awaitTermination()
+    run_batches(readings, checkpoint, once_per_line(f"{result}-keys", write_batch)).awaitTermination()
     parts = read_batches(spark, result, "station string, day date, min_temperature int, readings bigint")
     return parts.groupBy("station", "day").agg(
         F.min("min_temperature").alias("min_temperature"), F.sum("readings").alias("readings")

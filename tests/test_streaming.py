@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyloom.plans import weather as weather_jobs
 from tallyloom.plans import workforce as workforce_jobs
 from tallyloom.sources.staff import parse_staff_lines
 from tallyloom.streaming import jobs, spans
+from tallyloom.streaming.deliveries import once_per_line
 from tests.compare import as_multiset
 from tests.conftest import data_root
 
@@ -56,6 +59,30 @@ def test_daily_minimum_counts_copies_once(spark, scratch_dir, weather_parts):
     assert as_multiset(got) == as_multiset(expected)
 
 
+def test_daily_minimum_keeps_readings_instead_of_lines(spark, scratch_dir, monkeypatch):
+    """A file's first version of a line counts, even an empty one; later steps get no line texts."""
+    columns = []
+
+    def watched(keys_dir, write):
+        return once_per_line(keys_dir, lambda batch, batch_id: columns.append(batch.columns) or write(batch, batch_id))
+
+    monkeypatch.setattr(jobs, "once_per_line", watched)
+
+    def line(temperature):  # made up for the test
+        return "0000Q0010083036197801011500".ljust(87, "9") + f"+{temperature:04}1"
+
+    at = datetime(1978, 1, 1, 16, tzinfo=UTC)
+    deliveries = (
+        [("a", 1, at, line(20)), ("a", 2, at, ""), ("a", 3, at, None), ("b", 1, None, line(30)), ("a", 4, at, "0000")],
+        [("a", 1, at, line(10)), ("a", 2, at, line(5)), ("a", 3, at, line(4)), ("a", 4, at, line(3)), ("b", 2, at, line(25))],
+    )
+    for number, rows in enumerate(deliveries):
+        deliver(spark.createDataFrame(rows, jobs.WEATHER_LINE_SCHEMA), f"{scratch_dir}/inbox", f"part{number}")
+        got = jobs.station_daily_min_stream(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/work").collect()
+    assert [(r.min_temperature, r.readings) for r in got] == [(20, 3)]
+    assert columns and not any("line" in names for names in columns)
+
+
 def test_ingest_resumes_without_duplicates(spark, scratch_dir, weather_parts):
     lines, first, second = weather_parts
     inbox, work = f"{scratch_dir}/inbox", f"{scratch_dir}/work"
