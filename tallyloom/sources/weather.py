weather_ingest_restartable: parse lines before dropping copies

Symptom: The stream shuffled and kept whole lines, and scanned them for each of the three tables it writes.
Evidence: On 0.10 GB, 381 MB of lines were kept and scanned three times, though only bad records need their text. The input itself is read once.
Fix: Each line is parsed as it is read; copies are dropped among the readings, which carry a text for bad records only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1081 -> 954 s, shuffle 2.68 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 15.08 -> 6.39 GB, longest task 15 -> 31 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 4613 -> 4368 s, shuffle 15.84 -> 10.76 GB, spill 1.35 -> 1.35 GB, read 67.19 -> 37.35 GB, longest task 17 -> 37 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 1036 -> 985 s, shuffle 2.68 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 15.08 -> 6.39 GB, longest task 14 -> 29 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -101,7 +101,12 @@ def reading_columns(line: Column) -> list[Column]:
 
 
 def parse_weather_lines(
-    lines: DataFrame, *wanted: str, dedupe: bool = True, missing_flag: bool = False, keep_empty: bool = False
+    lines: DataFrame,
+    *wanted: str,
+    dedupe: bool = True,
+    missing_flag: bool = False,
+    keep_empty: bool = False,
+    bad_lines: bool = False,
 ) -> DataFrame:
     """Typed readings, one per ``(path, line_no)`` of a non-empty line.
 
@@ -114,7 +119,8 @@ def parse_weather_lines(
     columns, only these are parsed and shuffled besides the keys.  With
     ``missing_flag`` a boolean ``missing_text`` column marks temperature
     fields reading ``+9999``.  With ``keep_empty`` an empty line gives a row too,
-    without any field.
+    without any field.  With ``bad_lines`` a ``line`` column holds the text of
+    records that cannot yield a reading; it is null for good ones.
     """
     line = F.col("line")
     columns = reading_columns(line)
@@ -123,6 +129,10 @@ def parse_weather_lines(
             F.coalesce(temperature_text(line) == F.lit(MISSING_TEMPERATURE_TEXT), F.lit(False)).alias("missing_text")
         )
         wanted = wanted and (*wanted, "missing_text")
+    if bad_lines:
+        bad = line.isNull() | weather_reason(line).isNotNull()
+        columns.append(F.when(bad, F.coalesce(line, F.lit(""))).alias("line"))
+        wanted = wanted and (*wanted, "line")
     parsed = (lines if keep_empty else non_empty(lines)).select(*columns)
     if wanted:
         parsed = parsed.select("path", "line_no", *wanted)

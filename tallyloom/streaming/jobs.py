@@ -151,16 +151,23 @@ def user_session_stream(spark: SparkSession, source: str, work_dir: str | None =
 
 
 def weather_ingest_stream(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
-    """Append typed readings to a table and bad records to a quarantine table."""
+    """Append typed readings to a table and bad records to a quarantine table.
+
+    Lines are parsed before copies are dropped, so only readings and the texts of
+    bad records are shuffled and kept while both tables are written.  An empty line
+    takes its place in the file too.
+    """
     base = work_dir or fresh_dir(spark, "stream_weather_ingest")
     readings_dir, quarantine_dir, checkpoint = f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoint"
     lines = read_stream(spark, source, WEATHER_LINE_SCHEMA)
+    readings = parse_weather_lines(lines, dedupe=False, keep_empty=True, bad_lines=True)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changelog_writer(readings_dir)(parse_weather_lines(batch, dedupe=False), batch_id)
+        found = batch.where("line IS NULL OR length(line) > 0").select(*READING_COLUMNS)
+        changelog_writer(readings_dir)(found, batch_id)
         changelog_writer(quarantine_dir)(weather_quarantine(batch, dedupe=False), batch_id)
 
-    run_batches(lines, checkpoint, once_per_line(f"{base}/keys", write_batch)).awaitTermination()
+    run_batches(readings, checkpoint, once_per_line(f"{base}/keys", write_batch)).awaitTermination()
     schema = (
         "path string, line_no bigint, station string, observed_at timestamp, "
         "received_at timestamp, year int, temperature int, quality string"

@@ -97,6 +97,34 @@ def test_ingest_resumes_without_duplicates(spark, scratch_dir, weather_parts):
     assert quarantined == weather_jobs.weather_lines_quarantine(spark, str(data_root() / "sf0.01")).count()
 
 
+def test_ingest_keeps_texts_of_bad_records_only(spark, scratch_dir, monkeypatch):
+    """A file's first version of a line counts, even an empty one; later steps get no texts of good records."""
+    texts = []
+
+    def watched(keys_dir, write):
+        def write_batch(batch, batch_id):
+            texts.extend(r.line for r in batch.select("line").collect())
+            write(batch, batch_id)
+
+        return once_per_line(keys_dir, write_batch)
+
+    monkeypatch.setattr(jobs, "once_per_line", watched)
+    good = "0000Q0010083036197801011500".ljust(87, "9") + "+00201"  # made up for the test
+    bad = good.replace("+0020", "*0020")
+    deliveries = (
+        [("a", 1, None, good), ("a", 2, None, ""), ("a", 3, None, None), ("a", 4, None, bad), ("a", 5, None, " ")],
+        [("a", 1, None, bad), ("a", 2, None, good), ("a", 3, None, good), ("a", 4, None, good), ("b", 1, None, good)],
+    )
+    for number, rows in enumerate(deliveries):
+        deliver(spark.createDataFrame(rows, jobs.WEATHER_LINE_SCHEMA), f"{scratch_dir}/inbox", f"part{number}")
+        got = jobs.weather_ingest_stream(spark, f"{scratch_dir}/inbox", f"{scratch_dir}/work").collect()
+    assert sorted((r.path, r.line_no, r.temperature) for r in got if r.temperature) == [("a", 1, 20), ("b", 1, 20)]
+    assert sorted((r.path, r.line_no) for r in got) == [("a", 1), ("a", 4), ("a", 5), ("b", 1)]
+    quarantined = spark.read.parquet(f"{scratch_dir}/work/quarantine").collect()
+    assert sorted((r.line_no, r.line, r.reason) for r in quarantined) == [(4, bad, "bad_temperature"), (5, " ", "short")]
+    assert good not in texts
+
+
 def test_word_count_stream_equals_batch(spark, scratch_dir):
     folder = str(data_root() / "sf0.01")
     lines = spark.read.parquet(f"{folder}/text_lines.parquet")
